@@ -41,15 +41,21 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
         F.explode(F.array(entries)).alias("_m"),
     ).filter(F.col("_m").isNotNull())
     with_value = F.map_filter(F.col("_m"), lambda k, v: v["Value"][0].isNotNull())
+    # Upper-case forms that a lower-case key shares with an upper-case key of
+    # the same payload; computed once per row (usually empty).
     keys = F.map_keys(with_value)
-    shadowed = F.filter(keys, lambda k: (k != F.upper(k)) & F.array_contains(keys, F.upper(k)))
+    upper_keys = F.filter(keys, lambda k: k == F.upper(k))
+    other_keys = F.filter(keys, lambda k: k != F.upper(k))
+    collided = F.array_intersect(F.transform(other_keys, lambda k: F.upper(k)), upper_keys)
     rows = rows.select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
-        shadowed.alias("_shadowed"), F.explode(with_value).alias("_key", "_entry"),
+        collided.alias("_collided"), F.explode(with_value).alias("_key", "_entry"),
     )
-    out = rows.filter(~F.array_contains(F.col("_shadowed"), F.col("_key"))).select(
+    key = F.col("_key")
+    shadowed = (key != F.upper(key)) & F.array_contains(F.col("_collided"), F.upper(key))
+    out = rows.filter(~shadowed).select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
-        F.upper(F.col("_key")).alias("tag_id"),
+        F.upper(key).alias("tag_id"),
         F.col("_entry.vr").alias("vr"),
         F.col("_entry.Value")[0].alias("value"),
     )

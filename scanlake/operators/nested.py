@@ -238,15 +238,16 @@ def resolve_private_tags(bronze: DataFrame) -> DataFrame:
     creators = F.transform(
         F.map_entries(F.map_filter(entries, lambda k, v: key_ok(k) & (F.upper(F.substring(k, 5, 2)) == "00")
                                    & (_hex_value(F.substring(k, 7, 2)) >= 16))),
-        lambda e: F.struct(F.upper(e["key"]).alias("k"),
-                           F.when(F.schema_of_variant(F.try_variant_get(e["value"], "$.Value[0]", "variant")) == "STRING",
-                                  F.try_variant_get(e["value"], "$.Value[0]", "string")).alias("c")),
+        lambda e: F.named_struct(
+            F.lit("k"), F.upper(e["key"]),
+            F.lit("c"), F.when(F.schema_of_variant(F.try_variant_get(e["value"], "$.Value[0]", "variant")) == "STRING",
+                               F.try_variant_get(e["value"], "$.Value[0]", "string"))),
     )
     elements = F.map_filter(entries, lambda k, v: key_ok(k) & (_hex_value(F.substring(k, 5, 2)) >= 16))
     rows = p.select("sop_instance_uid", creators.alias("_creators"), F.explode(elements).alias("_k", "_e"))
     k = F.upper(F.col("_k"))
     creator_key = F.concat(F.substring(k, 1, 4), F.lit("00"), F.substring(k, 5, 2))
-    creator = F.filter(F.col("_creators"), lambda c: (c["k"] == creator_key) & c["c"].isNotNull())[0]["c"]
+    creator = F.get(F.filter(F.col("_creators"), lambda c: (c["k"] == creator_key) & c["c"].isNotNull()), 0)["c"]
     out = rows.select(
         "sop_instance_uid", F.substring(k, 1, 4).alias("group"), F.trim(creator).alias("creator"),
         F.substring(k, 7, 2).alias("element"),

@@ -38,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     fall back to a machine-local folder: a session without the setting is an
     error, so tests set it explicitly.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = configured_dir(spark)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for stored tables")
     return path.rstrip("/")
@@ -46,14 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use the configured checkpoint folder, or ``default`` when none is set (tests)."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = configured_dir(spark)
     if not path:
-        spark.conf.set("spark.checkpoint.dir", default)
         spark.sparkContext.setCheckpointDir(default)
-        path = default
+        path = configured_dir(spark)
     return path.rstrip("/")
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder of the session's context, or of its configuration."""
+    return spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
