@@ -102,7 +102,11 @@ def series_type_expr(rules: Iterable) -> Column:
 
 def classify_series(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds (or replaces) ``series_type`` from the rule table; row count unchanged."""
-    expr = series_type_expr(collect_config(rules))
+    return with_series_type(series, series_type_expr(collect_config(rules)))
+
+
+def with_series_type(series: DataFrame, expr: Column) -> DataFrame:
+    """Adds ``series_type`` from a compiled rule expression (:func:`series_type_expr`)."""
     base = series.drop("series_type") if "series_type" in series.columns else series
     return (
         base.withColumn("_image_type_class", image_type_class(F.col("image_type")))
