@@ -228,3 +228,24 @@ def protocol_compliance(series: DataFrame, targets: DataFrame) -> DataFrame:
     out = out.fillna({"series_count": 0, "within": 0})
     return out.select("protocol_name", "parameter", "series_count", "within",
                       pct(F.col("within"), F.col("series_count")).alias("pct_within"))
+
+
+def series_type_counts(series: DataFrame) -> DataFrame:
+    """Series, distinct studies and instances per series type, largest first."""
+    return series.groupBy("series_type").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_distinct("study_instance_uid").alias("studies"),
+        F.sum("instance_count").alias("instances"),
+    ).orderBy(F.col("series").desc(), F.col("series_type").asc_nulls_first())
+
+
+def thickness_raw_vs_curated(inst: DataFrame, series: DataFrame, modality: str = "CT") -> DataFrame:
+    """Per normalised vendor: mean thickness over every instance of the
+    modality (scouts included) against the volumetric series mean."""
+    raw = with_vendor(inst.filter(F.col("modality") == modality), "vendor").groupBy("vendor").agg(
+        F.count("slice_thickness").alias("instances"), round_half_up(F.avg("slice_thickness")).alias("raw_mean_mm"))
+    cur = with_vendor(volumetric_scope(series).filter(F.col("modality") == modality), "vendor").groupBy("vendor").agg(
+        F.count("slice_thickness").alias("volumetric_series"), round_half_up(F.avg("slice_thickness")).alias("curated_mean_mm"))
+    return raw.join(cur, raw["vendor"].eqNullSafe(cur["vendor"]), "full").select(
+        F.coalesce(raw["vendor"], cur["vendor"]).alias("vendor"), "instances", "raw_mean_mm", "volumetric_series",
+        "curated_mean_mm").orderBy(F.col("vendor").asc_nulls_first())

@@ -105,3 +105,11 @@ def parameter_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def protocol_compliance(spark: SparkSession, base: str) -> DataFrame:
     return fleet.protocol_compliance(volumetric_scope(series(spark, base)), read_table(spark, base, "protocol_targets"))
+
+
+def series_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.series_type_counts(series(spark, base))
+
+
+def thickness_raw_vs_curated(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.thickness_raw_vs_curated(instances(spark, base), series(spark, base), "CT")
