@@ -40,7 +40,7 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
         F.explode(F.array(entries)).alias("_m"),
     ).filter(F.col("_m").isNotNull())
-    with_value = F.map_filter(F.col("_m"), lambda k, v: v["Value"][0].isNotNull())
+    with_value = F.map_filter(F.col("_m"), lambda k, v: F.get(v["Value"], 0).isNotNull())
     # Upper-case forms that a lower-case key shares with an upper-case key of
     # the same payload; computed once per row (usually empty).
     keys = F.map_keys(with_value)
@@ -57,7 +57,7 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
         F.upper(key).alias("tag_id"),
         F.col("_entry.vr").alias("vr"),
-        F.col("_entry.Value")[0].alias("value"),
+        F.get(F.col("_entry.Value"), 0).alias("value"),
     )
     if tag_ids is not None:
         out = out.filter(F.col("tag_id").isin(list(tag_ids)))
