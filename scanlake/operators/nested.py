@@ -232,8 +232,11 @@ def private_tag(bronze: DataFrame, vendor: str = "SIEMENS", group: str = "0029",
 def resolve_private_tags(bronze: DataFrame) -> DataFrame:
     """Every private element with its group, creator and element, whatever
     reserved block (10-FF) its creator occupies."""
-    p = with_parsed_payload(bronze)
-    entries = F.try_variant_get(_v(), "$", "map<string,variant>")
+    # The payload as a map of entries, computed once per row behind a
+    # one-element explode (it feeds both the creator list and the elements).
+    p = with_parsed_payload(bronze).select(
+        "sop_instance_uid", F.explode(F.array(F.try_variant_get(_v(), "$", "map<string,variant>"))).alias("_entries"))
+    entries = F.col("_entries")
     key_ok = lambda k: k.rlike(r"^[0-9A-Fa-f]{8}$") & (_hex_value(F.substring(k, 1, 4)) % 2 == 1)
     creators = F.transform(
         F.map_entries(F.map_filter(entries, lambda k, v: key_ok(k) & (F.upper(F.substring(k, 5, 2)) == "00")
