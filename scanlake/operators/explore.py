@@ -124,6 +124,7 @@ def approx_tag_inventory(bronze: DataFrame, dictionary: DataFrame, series: DataF
 def top_tags(long: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` tags present in most series, with VR and percent of the
     distinct series in the view (1 decimal)."""
+    long = long.select("study_uid", "series_uid", "tag_id", "tag_keyword", "vr").checkpoint(eager=True)
     total = long.select("study_uid", "series_uid").distinct().agg(F.count(F.lit(1))).scalar()
     agg = long.groupBy("tag_id").agg(
         F.max("tag_keyword").alias("tag_keyword"), F.min("vr").alias("vr"), F.count(F.lit(1)).alias("series_count"))
@@ -139,7 +140,7 @@ def refuse_identifiers(keyword: str) -> None:
 def value_counts(long: DataFrame, keyword: str = "BodyPartExamined", k: int = 10) -> DataFrame:
     """The ``k`` commonest values of a tag across series and its distinct-value count."""
     refuse_identifiers(keyword)
-    rows = long.filter(F.col("tag_keyword") == keyword)
+    rows = long.filter(F.col("tag_keyword") == keyword).select("value").checkpoint(eager=True)
     distinct_values = rows.agg(F.count_distinct("value")).scalar()
     counts = rows.groupBy("value").agg(F.count(F.lit(1)).alias("series_count"))
     return counts.orderBy(F.col("series_count").desc(), F.col("value")).limit(k).withColumn(
