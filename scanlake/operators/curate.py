@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.ordering import descending_text, first_by_instance
+from scanlake.functions import payload as P
 from scanlake.functions.payload import PLAIN_DECIMAL, PLAIN_INTEGER
-from scanlake.functions.tags import INSTANCE_TAGS, TagSpec
+from scanlake.functions.tags import INSTANCE_TAGS, SERIES_UID_TAG, SOP_UID_TAG, STUDY_UID_TAG, TagSpec
 from scanlake.operators.extract import extract_instances
 from scanlake.sources.tables import collect_config
 
@@ -188,9 +189,6 @@ def uid_divergence(bronze: DataFrame) -> DataFrame:
     """Per UID kind: all rows, and rows whose top-level UID differs from the
     payload's first Value element (unparsable payloads or NULLs count only
     in the total)."""
-    from scanlake.functions import payload as P
-    from scanlake.functions.tags import SERIES_UID_TAG, SOP_UID_TAG, STUDY_UID_TAG
-
     text = F.col("dicom_payload").cast("string")
     rows = bronze.select("study_instance_uid", "series_instance_uid", "sop_instance_uid",
                          F.explode(F.array(P.parse_payload(text))).alias("_v"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from scanlake.functions.numbers import pct
 from scanlake.functions.ordering import descending_text
 from scanlake.functions.tags import DIRECT_IDENTIFIER_KEYWORDS
-from scanlake.operators.curate import SERIES_KEYS
 from scanlake.sources.tables import bounded_broadcast
 
 ENTRY_SCHEMA = "map<string, struct<vr: string, Value: array<string>>>"

@@ -5,8 +5,6 @@ table (no sampling)."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -126,7 +124,3 @@ def map_columns_to_tags(columns: DataFrame, dictionary: DataFrame) -> DataFrame:
     mapped = j.select("table_name", "column_name", "data_type", tag_id.alias("tag_id"), origin.alias("origin"))
     return mapped.join(d, mapped["tag_id"] == d["_d_tag"], "left").select(
         "table_name", "column_name", "data_type", "tag_id", F.col("_d_kw").alias("tag_keyword"), "origin")
-
-
-def acronym_pattern(name: str) -> str:
-    return re.sub(r"_", "", name)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scanlake.operators import explore, fleet
+from scanlake.operators import explore
 from scanlake.operators.profile import map_columns_to_tags as _map_columns, schema_columns
-from scanlake.operators.scope import volumetric_scope, with_vendor
 from scanlake.plans.inputs import bronze, series
 from scanlake.session import run_folder
 from scanlake.sources.dictionary import build_tag_dictionary as _build_dictionary, lookup_keywords as _lookup, write_dictionary

@@ -30,7 +30,6 @@ def bronze_merge_landing(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "bronze_merge")
     checked = landing.validate_lines(read_table(spark, base, "dicom_landing"))
     landing.quarantine(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    accepted = landing.to_bronze(checked).select("*")
     accepted = checked.filter("accepted").select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", F.col("value").alias("dicom_payload"),
         F.current_timestamp().alias("_ingestion_timestamp"), "file_path", "line_no")
