@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.llm import language, toxicity
+from scanlake.llm import language, toxicity, warc
 from scanlake.llm.bpe import encode_and_decode
+from scanlake.llm.decontaminate import find_leaks
 from scanlake.llm.repetition import repetition_rules
 from scanlake.llm.secrets import scan_secrets
 from scanlake.llm.text import fold
+from scanlake.session import run_folder
 from scanlake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -41,11 +43,24 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     """Secrets found in every document, by kind and place."""
-    return scan_secrets(read_table(spark, base, "documents")).drop("redacted")
+    return scan_secrets(read_table(spark, base, "documents").select("doc_id", "text")).select("doc_id", "secrets.*").drop("redacted")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Language of every document; a third of them is held out of training."""
     docs, held_out = read_table(spark, base, "documents"), fold("doc_id", 3) == 1
     model = language.train(docs.where(~held_out), F.col("doc_id"))
-    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages in the documents: one row per document and item."""
+    found = find_leaks(read_table(spark, base, "documents").select("doc_id", "text"), read_table(spark, base, "benchmark"))
+    leak = found.select("doc_id", F.explode("leaks").alias("leak"))
+    return leak.select("doc_id", F.col("leak.item_id").cast("long").alias("item_id"), "leak.start", "leak.edits")
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Archive every page, then describe the records as read back from the archives."""
+    folder = run_folder(spark, "archives")
+    return warc.read_archives(spark, folder, warc.write_archives(read_table(spark, base, "pages"), folder))

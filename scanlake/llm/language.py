@@ -16,12 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.text import map_batches
+from scanlake.llm.text import map_batches, text_udf
 
 BITS = 15
 LETTER = re.compile(r"[^\W\d_]").search
 UNKNOWN = "und"
-SAMPLE_PER_LANGUAGE = 1_500  # expected rows per language that the weights are fitted on
+SAMPLE_PER_LANGUAGE = 1_000  # expected rows per language that the weights are fitted on
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -84,7 +84,7 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_ftrl(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 3, alpha: float = 1.0,
+def fit_ftrl(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 2, alpha: float = 1.0,
              beta: float = 1.0, l1: float = 0.05, l2: float = 0.1) -> None:
     """Follow the regularised leader, one row at a time, per-coordinate learning rates."""
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
@@ -143,18 +143,16 @@ def train(labelled: DataFrame, key: Column, sample_per_language: int = SAMPLE_PE
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` (its probability) of every whole text.
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language") -> DataFrame:
+    """The table with a struct ``name``: ``lang_pred`` and its probability ``score``.
 
-    One row per input row.  Null texts and texts without a letter get ``und``
-    and 0.  Repeated rows give repeated results; other columns are ignored.
+    Null texts and texts without a letter get ``und`` and 0.  Every row and
+    column of ``docs`` stays, repeated rows included.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: n-gram table times languages
 
-    def run(batches):
-        for batch in batches:
-            found = [known.value.predict(t) for t in batch[text_col]]
-            yield {id_col: batch[id_col], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
+    def run(texts):
+        found = [known.value.predict(t) for t in texts]
+        return {"lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(id_col, text_col), run, f"`{id_col}` {id_type}, lang_pred string, score double")
+    return docs.withColumn(name, text_udf(run, "lang_pred string, score double")(F.col(text_col)))

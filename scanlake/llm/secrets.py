@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scanlake.llm.text import map_batches, slices
+from scanlake.llm.text import slices, text_udf
 
 MAX_EXACT = 64  # alternatives that are followed as exact strings; beyond that a query only gets weaker
 
@@ -180,32 +181,30 @@ def find_spans(texts: list[str], rules: tuple[Rule, ...]) -> list[list[tuple[int
     return spans
 
 
+def scan_texts(texts: list[str | None], rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, n_base: int = len(BASE_RULES)) -> dict[str, list]:
+    found = find_spans([t or "" for t in texts], rules)
+    told = [[(n, f"{rules[n].kind}:{a}:{b}") for a, n, b in spans] for spans in found]
+    return {
+        **{f"n_{rules[k].kind}": [sum(n == k for n, _ in t) for t in told] for k in range(n_base)},
+        "base_sha256": [hashlib.sha256(",".join(s for n, s in t if n < n_base).encode()).hexdigest() for t in told],
+        "spans": [",".join(s for _, s in t) for t in told],
+        "redacted": [redact(t, spans) for t, spans in zip(texts, found)],
+    }
+
+
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, n_base: int = len(BASE_RULES),
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Secrets of every whole text, and the text with them masked.
-
-    Returns one row per input row: the id, ``n_<kind>`` of the first ``n_base``
-    rules, ``base_sha256`` of their spans, ``spans`` of all rules as
-    ``kind:start:end`` joined by commas, and ``redacted``, the text with each
-    span replaced by ``[secret]``.  A null text counts as empty but stays null
-    in ``redacted``.  Repeated rows give repeated results.
+                 text_col: str = "text", name: str = "secrets") -> DataFrame:
+    """The table with a struct ``name``: the secrets of every whole text.
+
+    Its fields are ``n_<kind>`` of the first ``n_base`` rules, ``base_sha256`` of
+    their spans, ``spans`` of all rules as ``kind:start:end`` joined by commas,
+    and ``redacted``, the text with each span replaced by ``[secret]``.  A null
+    text counts as empty but stays null in ``redacted``.  Every row and column
+    of ``docs`` stays, repeated rows included.
     """
-    def run(batches):
-        for batch in batches:
-            texts = [t or "" for t in batch[text_col]]
-            found = find_spans(texts, rules)
-            told = [[(n, f"{rules[n].kind}:{a}:{b}") for a, n, b in spans] for spans in found]
-            yield {
-                id_col: batch[id_col],
-                **{f"n_{rules[k].kind}": [sum(n == k for n, _ in t) for t in told] for k in range(n_base)},
-                "base_sha256": [hashlib.sha256(",".join(s for n, s in t if n < n_base).encode()).hexdigest() for t in told],
-                "spans": [",".join(s for _, s in t) for t in told],
-                "redacted": [redact(t, spans) for t, spans in zip(batch[text_col], found)],
-            }
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    counts = "".join(f", n_{r.kind} long" for r in rules[:n_base])
-    return map_batches(docs.select(id_col, text_col), run, f"`{id_col}` {id_type}{counts}, base_sha256 string, spans string, redacted string")
+    counts = "".join(f"n_{r.kind} long, " for r in rules[:n_base])
+    scan = text_udf(lambda texts: scan_texts(texts, rules, n_base), f"{counts}base_sha256 string, spans string, redacted string")
+    return docs.withColumn(name, scan(F.col(text_col)))
 
 
 def redact(text: str | None, spans: list[tuple[int, int, int]], mask: str = "[secret]") -> str | None:

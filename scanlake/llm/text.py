@@ -125,3 +125,19 @@ def covered(hits: np.ndarray, n: int, size: int) -> np.ndarray:
     delta[at] += 1
     delta[at + n] -= 1
     return np.cumsum(delta[:-1]) > 0
+
+
+def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str):
+    """A column function from texts to a struct, computed for whole Arrow batches.
+
+    Used where every other column of a table must stay as it is.
+    """
+    spark_schema: StructType = _parse_datatype_string(schema)
+    arrow = to_arrow_schema(spark_schema)
+
+    @F.arrow_udf(spark_schema)
+    def run(texts: pa.Array) -> pa.Array:
+        out = fn(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(out[f.name], f.type) for f in arrow], fields=list(arrow))
+
+    return run
