@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.llm import language, toxicity, warc
 from scanlake.llm.bpe import encode_and_decode
 from scanlake.llm.decontaminate import find_leaks
+from scanlake.llm.hmm import score_texts
 from scanlake.llm.repetition import repetition_rules
 from scanlake.llm.secrets import scan_secrets
 from scanlake.llm.text import fold
@@ -64,3 +65,8 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
     """Archive every page, then describe the records as read back from the archives."""
     folder = run_folder(spark, "archives")
     return warc.read_archives(spark, folder, warc.write_archives(read_table(spark, base, "pages"), folder))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every document under a language model; a tenth is held out of training."""
+    return score_texts(read_table(spark, base, "documents"), fold("doc_id", 10) == 0)
