@@ -17,11 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.text import hash_spans, lower_ascii, map_batches, slices, word_spans
+from scanlake.llm.text import hash_spans, lower_ascii, map_batches, pack, slices, unpack, word_spans
 from scanlake.session import run_folder
 
 FREQUENT = 2_000       # words with a class of their own
@@ -157,14 +156,6 @@ def sequences(batch: dict[str, list]) -> list[np.ndarray]:
     return [np.frombuffer(s, np.uint16).astype(np.int64) for s in batch["symbols"]]
 
 
-def pack(values: np.ndarray, kind: type) -> bytes:
-    return zstandard.compress(values.astype(kind).tobytes(), 1)
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
-
-
 def starts_of(*keys: np.ndarray) -> np.ndarray:
     """Where a new combination of sorted keys begins."""
     if len(keys[0]) == 0:

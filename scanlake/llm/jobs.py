@@ -11,6 +11,7 @@ from scanlake.llm import language, toxicity, warc
 from scanlake.llm.bpe import encode_and_decode
 from scanlake.llm.decontaminate import find_leaks
 from scanlake.llm.hmm import score_texts
+from scanlake.llm.passages import remove_repeated
 from scanlake.llm.repetition import repetition_rules
 from scanlake.llm.secrets import scan_secrets
 from scanlake.llm.text import fold
@@ -70,3 +71,8 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Probability of every document under a language model; a tenth is held out of training."""
     return score_texts(read_table(spark, base, "documents"), fold("doc_id", 10) == 0)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that stand elsewhere too."""
+    return remove_repeated(read_table(spark, base, "documents"))
