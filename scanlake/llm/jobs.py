@@ -14,6 +14,7 @@ from scanlake.llm.hmm import score_texts
 from scanlake.llm.passages import remove_repeated
 from scanlake.llm.repetition import repetition_rules
 from scanlake.llm.secrets import scan_secrets
+from scanlake.llm.similar import similar_classes
 from scanlake.llm.text import fold
 from scanlake.session import run_folder
 from scanlake.sources.tables import read_table
@@ -76,3 +77,8 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that stand elsewhere too."""
     return remove_repeated(read_table(spark, base, "documents"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return similar_classes(read_table(spark, base, "documents"), shingle=4, percent=85)
