@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -61,7 +62,7 @@ def sufficient_lookahead(merges: list[tuple[str, str]], width: dict[str, int]) -
 class Codec:
     """Encoder and decoder for a ``tokenizers`` JSON file of a BPE model."""
 
-    def __init__(self, path: str, window: int = 256, cache_size: int = 800_000):
+    def __init__(self, path: str, window: int = 256, cache_size: int = 200_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -230,7 +231,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
                 out["ids_sha256"].append(hashlib.sha256(ids.encode()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())
                 if with_ids:
-                    out["token_ids"].append(list(map(int, ids.split())))
+                    out["token_ids"].append(np.fromstring(ids, np.int32, sep=" "))
             yield out
 
     schema = f"`{id_col}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids

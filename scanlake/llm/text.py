@@ -50,13 +50,16 @@ def slices(texts: list[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]
         yield start, len(texts)
 
 
-def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str) -> DataFrame:
-    """``mapInArrow`` over column dictionaries: ``fn`` gets and yields {column: values}."""
+def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str, rows: int | None = None) -> DataFrame:
+    """``mapInArrow`` over column dictionaries: ``fn`` gets and yields {column: values}.
+
+    ``rows`` limits how many rows a dictionary holds, where results are large.
+    """
     spark_schema: StructType = _parse_datatype_string(schema)
     arrow = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in fn(batch.to_pydict() for batch in batches):
+        for out in fn(b.slice(i, rows).to_pydict() for b in batches for i in range(0, b.num_rows, rows or b.num_rows)):
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, spark_schema)

@@ -25,7 +25,7 @@ MIN_TOXIC_TEXTS = 5       # texts that must hold a word before it enters the tox
 MIN_RATIO = 10            # how much likelier it must be in a toxic text
 TELLING = 4               # bytes saved from which a window counts as telling
 ROOM = b" " * 24          # zstd finds no match in a block's last bytes, so a window ends in filler
-CACHE = 1_500_000
+CACHE = 400_000
 
 
 def fill(words: list[bytes], size: int) -> bytes:
