@@ -24,7 +24,7 @@ from scanlake.llm.text import covered, map_batches, pack, repeated, slices, spli
 
 BLOCK = 18
 WINDOW = 2 * BLOCK - 1
-SLICE_CHARS = 12_000_000
+SLICE_CHARS = 6_000_000
 GROUP = "part int, prints binary, several binary, wanted binary, texts binary, places binary, keys binary"
 RUNS = "row_key long, start int, length int"
 

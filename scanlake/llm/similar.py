@@ -25,7 +25,8 @@ from scanlake.session import run_folder
 ORDER_BITS = 20        # the order counts n-grams in this many hashed cells
 SEGMENTS = 32
 FRAGMENTS = 4
-SLICE_CHARS = 12_000_000
+FILTER_BITS = 23       # size of the bitmap that picks texts for verification
+SLICE_CHARS = 6_000_000
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -60,7 +61,7 @@ def describe_sets(docs: DataFrame, n: int) -> DataFrame:
         blank = [None] * SEGMENTS
         yield {"id": blank, "n": blank, "node": blank, "segment": list(range(SEGMENTS)), "counts": [pack(total[i * size:(i + 1) * size], np.int64) for i in range(SEGMENTS)]}
 
-    return map_batches(docs, run, f"id {id_type}, n long, node long, segment int, counts binary")
+    return map_batches(docs, run, f"id {id_type}, n long, node long, segment int, counts binary", rows=1_000)
 
 
 def global_order(described: DataFrame) -> np.ndarray:
@@ -131,27 +132,45 @@ def may_link(percent: int, a: str, b: str) -> Column:
     return most * (100 + percent) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts whose id is in ``ids``, and a few others: a bitmap of fixed size spares the rest a shuffle."""
+    cell = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
+    words = ids.select(cell.alias("c")).groupBy(F.shiftright("c", 5).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(c % 32 as int))")).alias("bits"))
+    bitmap = np.zeros(1 << FILTER_BITS - 5, np.int64)
+    for r in words.toLocalIterator():
+        bitmap[r.w] = r.bits
+    known = docs.sparkSession.sparkContext.broadcast(bitmap.astype(np.uint32))
+
+    @F.arrow_udf("boolean")
+    def held(cells: pa.Array) -> pa.Array:
+        c = cells.to_numpy(zero_copy_only=False)
+        return pa.array((known.value[c >> 5] >> (c & 31).astype(np.uint32) & 1).astype(bool))
+
+    return docs.where(held(cell))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs (a, b) that reach the similarity: overlaps counted per fragment, summed per pair."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = docs.join(sets.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")), "id").select("node", "text")
+    texts = picked(docs, sets.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")))
 
     def cut(batches):
         for batch in batches:
             out = {"node": [], "fragment": [], "size": [], "grams": []}
-            for node, text in zip(batch["node"], batch["text"]):
-                s = shingles(text, n)
-                if set_key(s) != node:  # another row under the same id
-                    continue
+            for s in (shingles(t, n) for t in batch["text"]):
                 bounds = np.searchsorted(s, np.arange(1, FRAGMENTS).astype(np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
                 for f, grams in enumerate(np.split(s, bounds)):
-                    for k, v in zip(out, (node, f, len(s), grams.view(np.int64).tolist())):
+                    # Within a fragment, the next 32 bits tell n-grams apart.
+                    for k, v in zip(out, (set_key(s), f, len(s), (grams >> np.uint64(20)).astype(np.uint32).view(np.int32))):
                         out[k].append(v)
             yield out
 
-    fragments = map_batches(texts, cut, "node long, fragment int, size int, grams array<long>").dropDuplicates(["node", "fragment"])
+    fragments = map_batches(texts.select("text"), cut, "node long, fragment int, size int, grams array<int>", rows=1_000)
+    fragments = fragments.join(nodes, "node", "left_semi").groupBy("node", "fragment").agg(F.first("size").alias("size"), F.first("grams").alias("grams"))
     side = lambda name: fragments.select(F.col("node").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("grams").alias(f"{name}_grams"))
-    counted = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared"))
+    each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    counted = (each.join(side("a"), ["a", "fragment"]).join(side("b"), ["b", "fragment"])
+               .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")))
     total = counted.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared"))
     return total.where(F.col("shared") * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 

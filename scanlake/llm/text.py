@@ -61,6 +61,7 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for out in fn(b.slice(i, rows).to_pydict() for b in batches for i in range(0, b.num_rows, rows or b.num_rows)):
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, spark_schema)
 
@@ -131,7 +132,7 @@ def covered(hits: np.ndarray, n: int, size: int) -> np.ndarray:
     return np.cumsum(delta[:-1]) > 0
 
 
-def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str):
+def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str, rows: int = 1_000):
     """A column function from texts to a struct, computed for whole Arrow batches.
 
     Used where every other column of a table must stay as it is.
@@ -141,8 +142,11 @@ def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str):
 
     @F.arrow_udf(spark_schema)
     def run(texts: pa.Array) -> pa.Array:
-        out = fn(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(out[f.name], f.type) for f in arrow], fields=list(arrow))
+        parts = []
+        for i in range(0, max(len(texts), 1), rows):
+            out = fn(texts.slice(i, rows).to_pylist())
+            parts.append(pa.StructArray.from_arrays([pa.array(out[f.name], f.type) for f in arrow], fields=list(arrow)))
+        return pa.concat_arrays(parts)
 
     return run
 
