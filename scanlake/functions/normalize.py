@@ -78,7 +78,6 @@ def body_region_split_spine(body_part: Column) -> Column:
 # ---------------------------------------------------------------- ages
 
 AGE_PATTERN = r"^(\d{1,3})([YMWDymwd]?)$"
-DAYS_PER_UNIT = {"Y": 365, "": 365, "M": 30, "W": 7, "D": 1}
 
 
 def age_parts(patient_age: Column) -> tuple[Column, Column]:
@@ -156,11 +155,3 @@ def period_start(date: Column, grain: str) -> Column:
         return date
     return F.trunc(date, grain)
 
-
-def plain_decimal(text: Column) -> Column:
-    t = F.trim(text)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
-
-
-def isin_or_false(c: Column, values: Iterable) -> Column:
-    return F.coalesce(c.isin(list(values)), F.lit(False))

@@ -18,17 +18,26 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-# A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?\d+$"
+# An integral number: optional sign and digits, at most zeros behind the point.
+PLAIN_INTEGER = r"^[+-]?\d+(\.0*)?$"
+# Stands behind a payload while it is parsed; see parse_payload.
+END_MARK = "~end of payload~"
 # An 8-character data-element ID in upper-case hex.
 UPPER_HEX_TAG = r"^[0-9A-F]{8}$"
 
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as a VARIANT object, or NULL when it is not a JSON object
-    without repeated keys.  Accepts STRING or VARIANT payload columns."""
-    text_is_object = payload.cast("string").rlike(r"^\s*\{")
-    return F.when(text_is_object, F.try_parse_json(payload.cast("string")))
+    """The payload as a VARIANT object, or NULL when it is not one JSON object
+    without repeated keys.  Accepts STRING or VARIANT payload columns.
+
+    The parser ignores text behind the first value.  So the payload is parsed
+    as the first item of an array with a mark behind it: only if the payload is
+    exactly one value does the mark come second.
+    """
+    text = payload.cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
+    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def parse_variant_payload(payload: Column) -> Column:
@@ -76,9 +85,9 @@ def to_double(raw: Column) -> Column:
 
 
 def to_int(raw: Column) -> Column:
-    """An integer from text: integral digits only after trimming, else NULL."""
+    """An integer from text: an integral number after trimming ('120' and '120.0'), else NULL."""
     t = F.trim(raw)
-    return F.when(t.rlike(PLAIN_INTEGER), t.try_cast("int"))
+    return F.when(t.rlike(PLAIN_INTEGER), F.regexp_replace(t, r"\.0*$", "").try_cast("int"))
 
 
 def to_date(raw: Column) -> Column:
@@ -91,12 +100,23 @@ def read_text(v: Column, tag: str, index: int = 0) -> Column:
     return clean_text(variant_text(v, value_path(tag, index)))
 
 
+def read_number(v: Column, path: str) -> Column:
+    """A JSON number in exponent form as double; NULL for text that looks like one."""
+    value = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(value).isin("DOUBLE", "FLOAT"), F.try_variant_get(v, path, "double"))
+
+
 def read_double(v: Column, tag: str | tuple, index: int = 0) -> Column:
-    return to_double(variant_text(v, value_path(tag, index)))
+    path = value_path(tag, index)
+    text = variant_text(v, path)
+    return F.when(text.contains("E"), read_number(v, path)).otherwise(to_double(text))
 
 
 def read_int(v: Column, tag: str, index: int = 0) -> Column:
-    return to_int(variant_text(v, value_path(tag, index)))
+    path = value_path(tag, index)
+    text = variant_text(v, path)
+    number = read_number(v, path)
+    return F.when(text.contains("E"), F.when(number == F.floor(number), number.try_cast("int"))).otherwise(to_int(text))
 
 
 def read_date(v: Column, tag: str, index: int = 0) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.numbers import pct
 from scanlake.operators.scope import volumetric_scope, with_body_region
-from scanlake.sources.tables import bounded_broadcast
 
 DOSE_METRICS = ("ctdi_vol",)
 
@@ -44,7 +43,7 @@ def dose_compliance(series: DataFrame, levels: DataFrame, metric: str = "ctdi_vo
     """For each region with a reference level: matched series, how many are
     above the level and their percentage."""
     s = with_body_region(volumetric_ct(series)).filter(F.col(metric).isNotNull())
-    lv = bounded_broadcast(levels.select("body_part", F.col("level_mgy").cast("double").alias("level_mgy")))
+    lv = (levels.select("body_part", F.col("level_mgy").cast("double").alias("level_mgy")))
     joined = s.join(lv, s["body_part_normalized"] == lv["body_part"], "inner")
     agg = joined.groupBy("body_part", "level_mgy").agg(
         F.count(F.lit(1)).alias("series_count"),

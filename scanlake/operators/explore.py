@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from scanlake.functions.numbers import pct
 from scanlake.functions.ordering import descending_text
 from scanlake.functions.tags import DIRECT_IDENTIFIER_KEYWORDS
-from scanlake.sources.tables import bounded_broadcast
 
 ENTRY_SCHEMA = "map<string, struct<vr: string, Value: array<string>>>"
 
@@ -67,7 +66,7 @@ def label_tags(df: DataFrame, dictionary: DataFrame, vr_col: str = "vr") -> Data
     """Adds ``tag_keyword`` and ``tag_name`` from the dictionary and replaces
     the payload VR with the dictionary's; unknown tags keep their ID as
     keyword, 'unknown' as name and the payload VR."""
-    d = bounded_broadcast(dictionary.select(
+    d = (dictionary.select(
         F.col("tag_id").alias("_d_tag"), F.col("tag_keyword").alias("_d_kw"),
         F.col("tag_name").alias("_d_name"), F.col("vr").alias("_d_vr")))
     j = df.join(d, df["tag_id"] == d["_d_tag"], "left")

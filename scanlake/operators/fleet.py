@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.normalize import period_start
 from scanlake.functions.numbers import pct, round_half_up
 from scanlake.operators.scope import contains_any, volumetric_scope, with_vendor
-from scanlake.sources.tables import bounded_broadcast, collect_config
+from scanlake.sources.tables import collect_config
 
 
 def volume_counts(inst: DataFrame, by: Sequence[str] = ("modality",)) -> DataFrame:
@@ -195,7 +195,6 @@ def parameter_outliers(series: DataFrame, column: str = "slice_thickness", by: S
     vals = series.filter(v.isNotNull()).withColumn("value", v)
     q = vals.groupBy(*by).agg(F.percentile("value", [0.25, 0.75]).alias("_q")).select(
         *[F.col(c).alias(f"_g_{c}") for c in by], F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    q = bounded_broadcast(q)
     cond = None
     for c in by:
         e = vals[c].eqNullSafe(q[f"_g_{c}"])
@@ -215,7 +214,7 @@ def protocol_compliance(series: DataFrame, targets: DataFrame) -> DataFrame:
         long = series.filter(F.col("protocol_name").isNotNull()).unpivot(
             ["protocol_name"], [F.col(p).cast("double").alias(p) for p in params], "parameter", "value").filter(
             F.col("value").isNotNull())
-        tb = bounded_broadcast(t)
+        tb = t
         j = long.join(tb, ["protocol_name", "parameter"], "inner")
         agg = j.groupBy("protocol_name", "parameter").agg(
             F.count(F.lit(1)).alias("series_count"),

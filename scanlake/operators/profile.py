@@ -11,7 +11,7 @@ from pyspark.sql.types import VariantType
 
 from scanlake.functions import payload as P
 from scanlake.functions.tags import INSTANCE_TAGS, MODALITY_TAG, SERIES_UID_TAG, SOP_UID_TAG, STUDY_UID_TAG
-from scanlake.sources.tables import PAYLOAD_NAMES, bounded_broadcast
+from scanlake.sources.tables import PAYLOAD_NAMES
 
 
 def profile_payload_columns(df: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def map_columns_to_tags(columns: DataFrame, dictionary: DataFrame) -> DataFrame:
     spec_rows += [(c, None, "computed") for c in COMPUTED_COLUMNS]
     spark = columns.sparkSession
     shape = F.broadcast(spark.createDataFrame(spec_rows, "_s_col string, _s_tag string, _s_origin string"))
-    d = bounded_broadcast(dictionary.select(
+    d = (dictionary.select(
         F.col("tag_id").alias("_d_tag"), F.col("tag_keyword").alias("_d_kw"), F.lower(F.col("tag_keyword")).alias("_d_lkw")))
     comment_tag = F.upper(F.concat(F.regexp_extract("comment", TAG_IN_COMMENT, 1), F.regexp_extract("comment", TAG_IN_COMMENT, 2)))
     base = columns.withColumn("_c_tag", F.when(F.length(comment_tag) == 8, comment_tag)).withColumn(

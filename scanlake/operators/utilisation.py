@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.normalize import acquisition_ts
-from scanlake.sources.tables import bounded_broadcast
 
 
 def with_acquisition_ts(series: DataFrame, name: str = "acquisition_ts") -> DataFrame:
@@ -72,7 +71,7 @@ def station_sites(series: DataFrame, registry: DataFrame, modality: str = "CT")
     """Distinct stations of ``modality`` with registered institution and time
     zone; 'unknown' for both when the station is not registered."""
     stations = series.filter((F.col("modality") == modality) & F.col("station_name").isNotNull()).select("station_name").distinct()
-    reg = bounded_broadcast(registry.select(
+    reg = (registry.select(
         F.col("station_name").alias("_reg_station"), "institution_name", "time_zone", F.lit(True).alias("_registered")))
     joined = stations.join(reg, stations["station_name"] == reg["_reg_station"], "left")
     known = F.coalesce(F.col("_registered"), F.lit(False))

@@ -44,15 +44,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the configured checkpoint folder, or ``default`` when none is set (tests)."""
-    path = configured_dir(spark)
-    if not path:
-        spark.sparkContext.setCheckpointDir(default)
-        path = configured_dir(spark)
-    return path.rstrip("/")
-
-
 def configured_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder of the session's context, or of its configuration."""
     return spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -1,17 +1,13 @@
 """Reading the input tables and small configuration tables.
 
 Tables live as Parquet under one folder, one ``<name>.parquet`` each.  The
-configuration tables (series-type rules, vendor patterns, dose levels, protocol
-targets, station registry) are small by nature; every path that ships one to
-the executors checks its size first and refuses (or falls back to a shuffle
-join) beyond a fixed bound, so a misconfigured table can never be broadcast
-blindly.
+configuration tables are joined plainly, so Spark picks the join by their size; rules and
+patterns that parameterise an expression are read through a size check.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 BRONZE_COLUMNS = ("study_instance_uid", "series_instance_uid", "sop_instance_uid", "dicom_payload", "_ingestion_timestamp")
 PAYLOAD_NAMES = ("dicom_payload", "payload", "metadata", "dicom_json", "dicom_metadata")
@@ -56,10 +52,3 @@ def collect_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list[Row]:
     if len(rows) > max_rows:
         raise ValueError(f"configuration table exceeds {max_rows} rows; refusing to compile it")
     return rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
-    unchanged so the planner picks a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
