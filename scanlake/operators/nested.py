@@ -261,9 +261,11 @@ def resolve_private_tags(bronze: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- flatten
 
-def flatten_nested_tags(bronze: DataFrame, max_depth: int = 16) -> DataFrame:
+def flatten_nested_tags(bronze: DataFrame) -> DataFrame:
     """Every value of every instance with its full tag path, sequences
-    unrolled level by level down to ``max_depth``.
+    unrolled level by level to any depth.  The items of each level are
+    checkpointed in the shared folder, so payloads are parsed for the top level
+    only and the walk ends where no instance goes deeper.
 
     Columns: ``sop_instance_uid, tag_path`` ('/'-joined tag IDs and item
     positions), ``depth`` (1 = top level), ``vr``, ``element`` (0-based
@@ -272,8 +274,9 @@ def flatten_nested_tags(bronze: DataFrame, max_depth: int = 16) -> DataFrame:
     p = with_parsed_payload(bronze)
     as_map = lambda c: F.try_variant_get(c, "$", "map<string,variant>")
     level = p.select("sop_instance_uid", F.lit("").alias("_prefix"), F.explode(as_map(_v())).alias("_tag", "_entry"))
-    outs = []
-    for depth in range(1, max_depth + 1):
+    outs, depth = [], 0
+    while depth == 0 or not level.isEmpty():
+        depth += 1
         vr = P.variant_text(F.col("_entry"), "$.vr")
         el = level.select(
             "sop_instance_uid", F.concat(F.col("_prefix"), F.col("_tag")).alias("tag_path"), vr.alias("vr"),
@@ -284,11 +287,9 @@ def flatten_nested_tags(bronze: DataFrame, max_depth: int = 16) -> DataFrame:
             "sop_instance_uid", "tag_path", F.lit(depth).alias("depth"), "vr", F.col("element").cast("int"),
             F.when(F.schema_of_variant(F.col("_x")).startswith("OBJECT"), F.to_json(F.col("_x")))
             .otherwise(F.try_variant_get(F.col("_x"), "$", "string")).alias("value")))
-        if depth == max_depth:
-            break
         level = el.filter(F.coalesce(is_item, F.lit(False))).select(
             "sop_instance_uid", F.concat(F.col("tag_path"), F.lit("/"), F.col("element").cast("string"), F.lit("/")).alias("_prefix"),
-            F.explode(as_map(F.col("_x"))).alias("_tag", "_entry"))
+            F.explode(as_map(F.col("_x"))).alias("_tag", "_entry")).checkpoint()
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from scanlake.functions import payload as P
 from scanlake.functions.normalize import acquisition_ts, age_days, age_unit, age_years, body_region, manufacturer_group
 from scanlake.functions.numbers import pct
 from scanlake.operators import explore, nested
@@ -131,21 +132,21 @@ def test_landing_validation_and_merge(spark):
 
 def test_payload_is_one_whole_object(spark):
     """Deliberately broken payloads, made up for this test."""
-    from pyspark.sql import functions as F
-
-    from scanlake.functions import payload as P
-
     good, bad = ['{"a":1}', ' {"a":{"b":[1]}} \n'], ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}', '[{"a":1}]', '{"a":1,"a":2}', '{"a":', "null", "", None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", P.parse_payload(F.col("t")).isNotNull().alias("ok")).collect()
     assert [r.t for r in rows if r.ok] == good
 
 
 def test_numbers_as_json_and_as_text(spark):
-    from pyspark.sql import functions as F
-
-    from scanlake.functions import payload as P
-
     cases = [("1e10", 1e10, None), ("1.5e-7", 1.5e-7, None), ("120.0", 120.0, 120), ('"120.0"', 120.0, 120), ('"1.5"', 1.5, None), ('"1e3"', None, None), ("7", 7.0, 7), ('"1.25mm"', None, None), ("1.2E2", 120.0, 120)]
     df = spark.createDataFrame([('{"00180050":{"vr":"DS","Value":[%s]}}' % c[0],) for c in cases], "t string").select(P.parse_payload(F.col("t")).alias("v"))
     out = df.select(P.read_double(F.col("v"), "00180050").alias("d"), P.read_int(F.col("v"), "00180050").alias("i")).collect()
     assert [(r.d, r.i) for r in out] == [c[1:] for c in cases]
+
+
+def test_flatten_reaches_any_depth(spark):
+    entry = tag("LO", "deep")
+    for _ in range(20):
+        entry = tag("SQ", {"00400275": entry})
+    rows = nested.flatten_nested_tags(bronze(spark, [("2.25.1", "2.25.1.1", "2.25.1.1.1", header(**{"00400275": entry}), 0)])).collect()
+    assert [(r.depth, r.tag_path.count("/")) for r in rows if r.value == "deep"] == [(21, 40)]
