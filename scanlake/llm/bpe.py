@@ -62,7 +62,7 @@ def sufficient_lookahead(merges: list[tuple[str, str]], width: dict[str, int]) -
 class Codec:
     """Encoder and decoder for a ``tokenizers`` JSON file of a BPE model."""
 
-    def __init__(self, path: str, window: int = 256, cache_size: int = 200_000):
+    def __init__(self, path: str, window: int = 256, cache_size: int = 100_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -235,4 +235,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
             yield out
 
     schema = f"`{id_col}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
-    return map_batches(docs.select(id_col, text_col), run, schema)
+    return map_batches(docs.select(id_col, text_col), run, schema, rows=500)
