@@ -4,26 +4,23 @@ The series table (silver) is one aggregation grouped by (study UID, series
 UID).  Each attribute is the first non-NULL value in instance order (see
 :mod:`scanlake.functions.ordering`), so the whole rollup is a single
 partial/final hash-or-sort aggregate: one shuffle, combined map-side, safe for
-a series that holds a large share of all rows.  Classification compiles the
-small rule table into one CASE expression evaluated in place, so it adds no
-join and no shuffle.
+a series that holds a large share of all rows.  Classification reads the
+rule table as one array value and takes the first rule that matches, so it
+adds no join and no shuffle, however many rules there are.
 """
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.ordering import descending_text, first_by_instance
 from scanlake.functions import payload as P
-from scanlake.functions.payload import PLAIN_DECIMAL, PLAIN_INTEGER
 from scanlake.functions.tags import INSTANCE_TAGS, SERIES_UID_TAG, SOP_UID_TAG, STUDY_UID_TAG, TagSpec
 from scanlake.operators.extract import extract_instances
-from scanlake.sources.tables import collect_config
 
 log = logging.getLogger(__name__)
 
@@ -57,63 +54,52 @@ def image_type_class(image_type: Column) -> Column:
     return F.upper(F.try_element_at(image_type, F.lit(3)))
 
 
-def _split(value: str) -> list[str]:
-    return value.split(",")
+def rule_list(rules: DataFrame) -> Column:
+    """The rule table as one array value in order of precedence (priority, then rule_id)."""
+    limits = F.split("match_value", r"\|")
+    pair = F.size(limits) == 2
+    rule = F.struct(
+        "priority", "rule_id", "series_type",
+        F.concat_ws("/", "signal_source", "match_operator").alias("kind"), "match_value",
+        F.split("match_value", ",").alias("listed"),
+        F.when(pair, P.to_int(F.get(limits, 0))).alias("most_images"),
+        F.when(pair, P.to_double(F.get(limits, 1))).alias("thinnest"))
+    return rules.agg(F.sort_array(F.collect_list(rule))).scalar()
 
 
-def rule_predicate(source: str, operator: str, value: str) -> Column | None:
-    """The match condition of one rule, or None when the rule never matches.
+def rule_matches(rule: Column) -> Column:
+    """Whether a series matches a rule of :func:`rule_list`.
 
-    A NULL signal never matches (also under ``not_in``).
+    A NULL signal never matches (also under ``not_in``), nor does an
+    unsupported kind of rule or a value that does not parse.
     """
-    if source == "image_type_class" and operator == "equals":
-        return F.col("_image_type_class") == F.lit(value)
-    if source == "image_type_class" and operator == "in":
-        return F.col("_image_type_class").isin(_split(value))
-    if source == "series_description" and operator == "like":
-        return F.upper(F.col("protocol_name")).like(value)
-    if source == "modality" and operator == "in":
-        return F.col("modality").isin(_split(value))
-    if source == "modality" and operator == "not_in":
-        return F.col("modality").isNotNull() & ~F.col("modality").isin(_split(value))
-    if source == "image_count_thickness" and operator == "lt_and":
-        parts = value.split("|")
-        if len(parts) != 2:
-            return None
-        n, t = parts[0].strip(), parts[1].strip()
-        if not re.match(PLAIN_INTEGER, n) or not re.match(PLAIN_DECIMAL, t):
-            return None
-        return (F.col("instance_count") <= F.lit(int(n))) & (F.col("slice_thickness") > F.lit(float(t)))
-    return None
-
-
-def series_type_expr(rules: Iterable) -> Column:
-    """A CASE expression: the type of the matching rule with the lowest
-    priority (then lowest rule_id), else 'other'."""
-    ordered = sorted(rules, key=lambda r: (r["priority"], r["rule_id"]))
-    expr = None
-    for r in ordered:
-        cond = rule_predicate(r["signal_source"], r["match_operator"], r["match_value"])
-        if cond is None:
-            continue
-        cond = F.coalesce(cond, F.lit(False))
-        expr = F.when(cond, F.lit(r["series_type"])) if expr is None else expr.when(cond, F.lit(r["series_type"]))
-    return F.lit("other") if expr is None else expr.otherwise(F.lit("other"))
+    kind, listed = rule["kind"], rule["listed"]
+    image_class, modality = image_type_class(F.col("image_type")), F.col("modality")
+    matched = (
+        F.when(kind == "image_type_class/equals", image_class == rule["match_value"])
+        .when(kind == "image_type_class/in", F.array_contains(listed, image_class))
+        .when(kind == "series_description/like", F.like(F.upper("protocol_name"), rule["match_value"]))
+        .when(kind == "modality/in", F.array_contains(listed, modality))
+        .when(kind == "modality/not_in", ~F.array_contains(listed, modality))
+        .when(kind == "image_count_thickness/lt_and",
+              (F.col("instance_count") <= rule["most_images"]) & (F.col("slice_thickness") > rule["thinnest"])))
+    return F.coalesce(matched, F.lit(False))
 
 
 def classify_series(series: DataFrame, rules: DataFrame) -> DataFrame:
-    """Adds (or replaces) ``series_type`` from the rule table; row count unchanged."""
-    return with_series_type(series, series_type_expr(collect_config(rules)))
-
-
-def with_series_type(series: DataFrame, expr: Column) -> DataFrame:
-    """Adds ``series_type`` from a compiled rule expression (:func:`series_type_expr`)."""
-    base = series.drop("series_type") if "series_type" in series.columns else series
-    return (
-        base.withColumn("_image_type_class", image_type_class(F.col("image_type")))
-        .withColumn("series_type", expr)
-        .drop("_image_type_class")
-    )
+    """Adds (or replaces) ``series_type``: that of the first matching rule, else 'other'."""
+    first = F.get(F.filter("_rules", rule_matches), 0)
+    ruled = series.withColumn("_rules", rule_list(rules))
+    return ruled.withColumn("series_type", F.coalesce(first["series_type"], F.lit("other"))).drop("_rules")
+
+
+def rule_effect(series: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: series that it matches, series whose type it decides, and
+    whether it is active, shadowed by earlier rules, or dead."""
+    hits = series.withColumn("_rules", rule_list(rules)).select(F.posexplode(F.filter("_rules", rule_matches)).alias("place", "rule"))
+    counts = hits.groupBy("rule.rule_id").agg(F.count("*").alias("matched"), F.count_if(F.col("place") == 0).alias("decided"))
+    out = rules.select("rule_id", "series_type", "priority").join(counts, "rule_id", "left").fillna(0, ["matched", "decided"])
+    return out.withColumn("status", F.when(F.col("matched") == 0, "dead").when(F.col("decided") == 0, "shadowed").otherwise("active"))
 
 
 def build_series(bronze: DataFrame, rules: DataFrame, extra_tags: Sequence[TagSpec] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.numbers import pct
 from scanlake.functions.ordering import descending_text
+from scanlake.functions.payload import parse_payload
 from scanlake.functions.tags import DIRECT_IDENTIFIER_KEYWORDS
 
 ENTRY_SCHEMA = "map<string, struct<vr: string, Value: array<string>>>"
@@ -32,13 +33,13 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
     count.
     """
     text = F.col("dicom_payload").cast("string")
-    valid = text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
-    entries = F.when(valid, F.from_json(text, ENTRY_SCHEMA))
+    entries = F.when(parse_payload(text).isNotNull(), F.from_json(text, ENTRY_SCHEMA))
     rows = bronze.select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
         F.explode(F.array(entries)).alias("_m"),
     ).filter(F.col("_m").isNotNull())
-    with_value = F.map_filter(F.col("_m"), lambda k, v: F.get(v["Value"], 0).isNotNull())
+    wanted = (lambda k: F.lit(True)) if tag_ids is None else (lambda k: F.upper(k).isin(list(tag_ids)))
+    with_value = F.map_filter(F.col("_m"), lambda k, v: wanted(k) & F.get(v["Value"], 0).isNotNull())
     # Upper-case forms that a lower-case key shares with an upper-case key of
     # the same payload; computed once per row (usually empty).
     keys = F.map_keys(with_value)
@@ -51,15 +52,12 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
     )
     key = F.col("_key")
     shadowed = (key != F.upper(key)) & F.array_contains(F.col("_collided"), F.upper(key))
-    out = rows.filter(~shadowed).select(
+    return rows.filter(~shadowed).select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
         F.upper(key).alias("tag_id"),
         F.col("_entry.vr").alias("vr"),
         F.get(F.col("_entry.Value"), 0).alias("value"),
     )
-    if tag_ids is not None:
-        out = out.filter(F.col("tag_id").isin(list(tag_ids)))
-    return out
 
 
 def label_tags(df: DataFrame, dictionary: DataFrame, vr_col: str = "vr") -> DataFrame:
@@ -94,6 +92,11 @@ def tags_long(bronze: DataFrame, dictionary: DataFrame, tag_ids: Sequence[str] |
         "study_uid", "series_uid", "tag_id", "tag_keyword", "tag_name", "vr", "value")
 
 
+def tag_ids_of(dictionary: DataFrame, keywords: Sequence[str]) -> list[str]:
+    """IDs of the tags that carry one of ``keywords``; unknown tags go by their ID."""
+    return [r["tag_id"] for r in dictionary.filter(F.col("tag_keyword").isin(list(keywords))).select("tag_id").collect()] + list(keywords)
+
+
 def _series_count_scalar(series: DataFrame) -> Column:
     return series.agg(F.count(F.lit(1))).scalar()
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from scanlake.functions.normalize import period_start
 from scanlake.functions.numbers import pct, round_half_up
 from scanlake.operators.scope import contains_any, volumetric_scope, with_vendor
-from scanlake.sources.tables import collect_config
 
 
 def volume_counts(inst: DataFrame, by: Sequence[str] = ("modality",)) -> DataFrame:
@@ -186,11 +185,36 @@ def period_over_period(trend: DataFrame, metric: str, periods: int = 1, period:
         "change", F.col(metric) - F.col(previous)).orderBy(period)
 
 
+STEPS = {"day": "'1' DAY", "week": "'7' DAY", "month": "'1' MONTH", "quarter": "'3' MONTH", "year": "'1' YEAR"}
+
+
+def study_changes(series: DataFrame, by: str = "station_name", grain: str = "week", periods: int = 1) -> DataFrame:
+    """Distinct studies per ``by`` value and period with the change from
+    ``periods`` earlier, so that a station or feed that falls silent shows.
+
+    Each value has a row for every period from its first one to the last one of
+    the table; ``silent_<grain>s`` counts the periods without studies up to the row.
+    """
+    dated = series.filter(F.col(by).isNotNull() & F.col("study_date").isNotNull())
+    counts = dated.groupBy(by, F.date_trunc(grain, "study_date").cast("date").alias("period")).agg(
+        F.count_distinct("study_instance_uid").alias("studies"))
+    last = dated.agg(F.date_trunc(grain, F.max("study_date")).cast("date")).scalar()
+    calendar = counts.groupBy(by).agg(F.min("period").alias("first")).select(
+        by, F.explode(F.sequence("first", last, F.expr(f"INTERVAL {STEPS[grain]}"))).alias("period"))
+    w = Window.partitionBy(by).orderBy("period")
+    place = F.row_number().over(w)
+    numbered = calendar.join(counts, [by, "period"], "left").fillna(0, ["studies"]).withColumn("_place", place)
+    seen = F.max(F.when(F.col("studies") > 0, F.col("_place"))).over(w)
+    previous = F.lag("studies", periods).over(w)
+    return numbered.select(by, "period", "studies", previous.alias("previous_studies"),
+                           (F.col("studies") - previous).alias("change"),
+                           (F.col("_place") - seen).cast("long").alias(f"silent_{grain}s"))
+
+
 def parameter_outliers(series: DataFrame, column: str = "slice_thickness", by: Sequence[str] = ("modality", "vendor"),
                        factor: float = 1.5) -> DataFrame:
     """Series whose value lies outside ``factor`` interquartile ranges of its
-    group's quartiles (exact, interpolated).  Group quartiles are one row per
-    group, joined back by a broadcast when their count is bounded."""
+    group's quartiles (exact, interpolated)."""
     v = F.col(column).cast("double")
     vals = series.filter(v.isNotNull()).withColumn("value", v)
     q = vals.groupBy(*by).agg(F.percentile("value", [0.25, 0.75]).alias("_q")).select(
@@ -209,7 +233,8 @@ def protocol_compliance(series: DataFrame, targets: DataFrame) -> DataFrame:
     """Per protocol target row: matched series with a value, those within
     tolerance of the target, and their percentage (NULL without series)."""
     t = targets.select("protocol_name", "parameter", F.col("target").cast("double"), F.col("tolerance").cast("double")).distinct()
-    params = sorted({r["parameter"] for r in collect_config(t.select("parameter").distinct())} & set(series.columns))
+    named = t.filter(F.col("parameter").isin(series.columns)).select("parameter").distinct()
+    params = sorted(r["parameter"] for r in named.collect())  # at most one row per column
     if params:
         long = series.filter(F.col("protocol_name").isNotNull()).unpivot(
             ["protocol_name"], [F.col(p).cast("double").alias(p) for p in params], "parameter", "value").filter(

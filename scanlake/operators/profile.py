@@ -5,13 +5,16 @@ table (no sampling)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, NumericType, VariantType
 
 from scanlake.functions import payload as P
 from scanlake.functions.tags import INSTANCE_TAGS, MODALITY_TAG, SERIES_UID_TAG, SOP_UID_TAG, STUDY_UID_TAG
-from scanlake.sources.tables import PAYLOAD_NAMES
+from scanlake.operators.extract import UID_COLUMNS
+from scanlake.sources.tables import payload_column
 
 
 def profile_payload_columns(df: DataFrame) -> DataFrame:
@@ -19,9 +22,7 @@ def profile_payload_columns(df: DataFrame) -> DataFrame:
     and which column is the payload (a VARIANT column first, else the first
     present of the usual payload names)."""
     fields = df.schema.fields
-    payload = next((f.name for f in fields if isinstance(f.dataType, VariantType)), None)
-    if payload is None:
-        payload = next((n for n in PAYLOAD_NAMES if n in df.columns), None)
+    payload = payload_column(df)
     aggs = []
     for i, f in enumerate(fields):
         text = F.to_json(F.col(f.name)) if isinstance(f.dataType, VariantType) else F.col(f.name).cast("string")
@@ -124,3 +125,31 @@ def map_columns_to_tags(columns: DataFrame, dictionary: DataFrame) -> DataFrame:
     mapped = j.select("table_name", "column_name", "data_type", tag_id.alias("tag_id"), origin.alias("origin"))
     return mapped.join(d, mapped["tag_id"] == d["_d_tag"], "left").select(
         "table_name", "column_name", "data_type", "tag_id", F.col("_d_kw").alias("tag_keyword"), "origin")
+
+
+def value_profile(series: DataFrame, k: int = 10, skip: Sequence[str] = ("protocol_name",)) -> DataFrame:
+    """The ``k`` commonest values of every attribute and how many distinct ones it has.
+
+    UIDs, counts and load times are no attributes; ``skip`` names further
+    columns, by default the free-text protocol.  Numbers stand in
+    ``value_number``, all other values in ``value`` (arrays joined by a backslash).
+    """
+    left_out = {*UID_COLUMNS, "instance_count", "_last_ingestion_timestamp", *skip}
+    cells = []
+    for field in series.schema:
+        if field.name in left_out:
+            continue
+        number = F.col(field.name).cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        if isinstance(field.dataType, NumericType):
+            text = F.lit(None).cast("string")
+        elif isinstance(field.dataType, ArrayType):
+            text = F.array_join(field.name, "\\", "")
+        else:
+            text = F.col(field.name).cast("string")
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("value"), number.alias("value_number")))
+    values = series.select(F.inline(F.array(*cells))).filter("value is not null or value_number is not null")
+    counts = values.groupBy("column_name", "value", "value_number").agg(F.count("*").alias("series_count"))
+    distinct = counts.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+    w = Window.partitionBy("column_name").orderBy(F.desc("series_count"), "value_number", "value")
+    top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.join(distinct, "column_name").select("column_name", "rank", "value", "value_number", "series_count", "distinct_values")

@@ -3,7 +3,7 @@
 Scouts are positioning images whose thickness and dose mislead parameter
 statistics, so parameter, dose, technical-cohort and parameter-trend analyses
 start from :func:`volumetric_series`.  Everything here is a narrow projection
-or filter (no shuffle); vendor patterns are compiled into one CASE expression.
+or filter (no shuffle); vendor patterns are read as one array value.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.normalize import body_region, manufacturer_group
-from scanlake.sources.tables import collect_config
+from scanlake.functions import payload as P
 
 CROSS_SECTIONAL = ("CT", "MR", "PT")
 SCOUT_IMAGE_TYPES = ("LOCALIZER", "SCOUT")
+IMAGE_TYPE_TAG = "00080008"
 DERIVED_FLAGS = ("DERIVED", "SECONDARY", "PHANTOM")
 OPERATORS = ("<", "<=", ">", ">=", "=", "!=", "BETWEEN")
 
@@ -27,10 +28,36 @@ def contains_any(arr: Column, values: Sequence[str]) -> Column:
     return F.coalesce(F.arrays_overlap(arr, F.array(*[F.lit(v) for v in values])), F.lit(False))
 
 
+def names_scout(df: DataFrame) -> Column:
+    """True when the image type names a localizer or scout; it is read from the
+    payload where the table has no ``image_type``."""
+    has_column = "image_type" in df.columns
+    image_type = F.col("image_type") if has_column else P.read_array(P.parse_payload(F.col("dicom_payload")), IMAGE_TYPE_TAG)
+    return contains_any(image_type, SCOUT_IMAGE_TYPES)
+
+
+def scout_exclusion_gap(series: DataFrame, modalities: Sequence[str] = CROSS_SECTIONAL) -> DataFrame:
+    """Per modality: series that the rule-based scope and the image-type test
+    keep, how far the two differ, and the mean slice thickness in each."""
+    by_rule, by_image = F.coalesce(F.col("series_type") == "volumetric", F.lit(False)), ~names_scout(series)
+    thickness = F.col("slice_thickness")
+    return series.filter(F.col("modality").isin(list(modalities))).groupBy("modality").agg(
+        F.count("*").alias("series"),
+        F.count_if(by_rule).alias("rule_scope"),
+        F.count_if(by_image).alias("fallback_scope"),
+        F.count_if(by_image & ~by_rule).alias("fallback_only"),
+        F.count_if(by_rule & ~by_image).alias("rule_only"),
+        F.avg(F.when(by_rule, thickness)).alias("rule_mean_mm"),
+        F.avg(F.when(by_image, thickness)).alias("fallback_mean_mm"))
+
+
 def volumetric_scope(series: DataFrame) -> DataFrame:
     """Series that parameter analyses may use: CT, MR and PT series typed
     'volumetric'; any other modality (NULL included) unless its image type
-    names a localizer or scout.  A NULL image type or protocol does not exclude."""
+    names a localizer or scout.  A NULL image type or protocol does not exclude.
+    A table without ``series_type`` is judged by image type alone."""
+    if "series_type" not in series.columns:
+        return series.filter(~names_scout(series))
     modality = F.col("modality")
     cross = F.coalesce(modality.isin(list(CROSS_SECTIONAL)), F.lit(False))
     keep = (cross & (F.col("series_type") == "volumetric")) | (
@@ -109,56 +136,33 @@ def vendor_qualification(
 
 # ---------------------------------------------------------------- vendor config
 
-def _pattern_rank(rows, key=lambda r: r["manufacturer_pattern"]):
-    """Longest pattern first, then alphabetical: the winner when several match."""
-    return sorted(rows, key=lambda r: (-len(key(r)), key(r)))
-
-
-def config_group_expr(config_rows, manufacturer: Column) -> Column:
-    """The group of the winning pattern matching ``manufacturer`` (LIKE, case
-    ignored), else NULL."""
-    pairs = sorted({(r["manufacturer_pattern"], r["manufacturer_group"]) for r in config_rows},
-                   key=lambda p: (-len(p[0]), p[0], p[1]))
-    u = F.upper(manufacturer)
-    expr = None
-    for pattern, group in pairs:
-        cond = u.like(pattern.upper())
-        expr = F.when(cond, F.lit(group)) if expr is None else expr.when(cond, F.lit(group))
-    return F.lit(None).cast("string") if expr is None else expr
+def pattern_list(config: DataFrame, *columns: str) -> Column:
+    """Configured patterns as one array value, the winner of several first:
+    the longest pattern, then alphabetical, then by ``columns``."""
+    pattern = F.col("manufacturer_pattern")
+    entry = F.struct((-F.length(pattern)).alias("rank"), "manufacturer_pattern", *columns, F.upper(pattern).alias("upper_pattern"))
+    return config.agg(F.sort_array(F.collect_set(entry))).scalar()
 
 
 def normalize_manufacturer_by_config(series: DataFrame, vendor_config: DataFrame) -> DataFrame:
     """Adds ``manufacturer_group``: the configured group whose pattern matches
     the trimmed manufacturer (longest pattern, then alphabetical), else the
     trimmed manufacturer; row count unchanged."""
-    rows = collect_config(vendor_config.select("manufacturer_pattern", "manufacturer_group").distinct())
     m = F.trim(F.col("manufacturer"))
-    return series.withColumn("manufacturer_group", F.coalesce(config_group_expr(rows, m), m))
+    first = F.get(F.filter("_patterns", lambda p: F.like(F.upper(m), p["upper_pattern"])), 0)
+    listed = series.withColumn("_patterns", pattern_list(vendor_config, "manufacturer_group"))
+    return listed.withColumn("manufacturer_group", F.coalesce(first["manufacturer_group"], m)).drop("_patterns")
 
 
 def slice_category(series: DataFrame, vendor_config: DataFrame, parameter: str = "slice_thickness") -> DataFrame:
     """Thin / standard / thick per volumetric-scope series, by the winning
     config row for its modality and manufacturer; series without a row drop."""
-    rows = collect_config(vendor_config.filter(F.col("parameter") == parameter))
     m = F.upper(F.trim(F.col("manufacturer")))
-    ranked = sorted(rows, key=lambda r: (-len(r["manufacturer_pattern"]), r["manufacturer_pattern"],
-                                         r["manufacturer_group"], r["threshold_value"]))
-    win = None
-    for r in ranked:
-        cond = (F.col("modality") == r["modality"]) & m.like(r["manufacturer_pattern"].upper())
-        val = F.struct(
-            F.lit(r["manufacturer_group"]).alias("manufacturer_group"),
-            F.lit(float(r["threshold_value"])).alias("threshold_value"),
-            F.lit(float(r["slice_category_thin"])).alias("thin"),
-            F.lit(float(r["slice_category_std"])).alias("std"),
-        )
-        win = F.when(cond, val) if win is None else win.when(cond, val)
-    if win is None:
-        return series.limit(0).select(
-            "study_instance_uid", "series_instance_uid", "modality",
-            F.lit(None).cast("string").alias("manufacturer_group"), F.col(parameter).alias("slice_thickness"),
-            F.lit(None).cast("double").alias("threshold_value"), F.lit(None).cast("string").alias("slice_category"))
-    scoped = volumetric_scope(series).withColumn("_cfg", win).filter(F.col("_cfg").isNotNull())
+    patterns = pattern_list(
+        vendor_config.filter(F.col("parameter") == parameter).withColumnsRenamed({"slice_category_thin": "thin", "slice_category_std": "std"}),
+        "manufacturer_group", "threshold_value", "modality", "thin", "std")
+    win = F.get(F.filter("_patterns", lambda p: (p["modality"] == F.col("modality")) & F.like(m, p["upper_pattern"])), 0)
+    scoped = volumetric_scope(series).withColumn("_patterns", patterns).withColumn("_cfg", win).filter(F.col("_cfg").isNotNull())
     t = F.col(parameter)
     category = (
         F.when(t.isNull(), F.lit(None).cast("string"))

@@ -67,6 +67,30 @@ def interpatient_gaps(series: DataFrame, modality: str = "CT", same_day: bool =
         F.count(F.lit(1)).alias("pairs"), F.percentile("gap", 0.5).alias("median_gap_minutes"))
 
 
+def hourly_load(inst: DataFrame, modality: str = "CT") -> DataFrame:
+    """Per station and clock hour, all days together: visits started and minutes busy.
+
+    A visit is a study's acquisitions at one station on one day.  Of each visit
+    only the time after the latest end so far counts, so overlaps count once.
+    """
+    timed = with_acquisition_ts(inst.filter((F.col("modality") == modality) & F.col("station_name").isNotNull()))
+    ts = F.col("acquisition_ts")
+    second = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    visits = timed.filter(ts.isNotNull()).groupBy("station_name", F.to_date(ts).alias("day"), "study_instance_uid").agg(
+        F.min(second).alias("start"), F.max(second).alias("end"))
+    before = Window.partitionBy("station_name", "day").orderBy("start", "end", "study_instance_uid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    fresh = visits.withColumn("fresh", F.greatest("start", F.max("end").over(before)))
+    hours = fresh.select("station_name", "start", "end", "fresh", F.explode(
+        F.sequence(F.floor(F.col("start") / 3600), F.floor(F.col("end") / 3600))).alias("hour"))
+    busy = F.least("end", (F.col("hour") + 1) * 3600) - F.greatest("fresh", F.col("hour") * 3600)
+    runs = F.least("end", (F.col("hour") + 1) * 3600) > F.greatest("start", F.col("hour") * 3600)
+    starts = F.floor(F.col("start") / 3600) == F.col("hour")
+    return hours.filter(starts | runs).groupBy("station_name", F.col("hour").cast("int").alias("hour")).agg(
+        F.count_if(starts).alias("studies_started"),
+        (F.sum(F.greatest(busy, F.lit(0))) / F.lit(60.0)).alias("busy_minutes"))
+
+
 def station_sites(series: DataFrame, registry: DataFrame, modality: str = "CT") -> DataFrame:
     """Distinct stations of ``modality`` with registered institution and time
     zone; 'unknown' for both when the station is not registered."""

@@ -10,6 +10,7 @@ from scanlake.functions.normalize import body_region
 from scanlake.functions.tags import TagSpec
 from scanlake.operators import curate
 from scanlake.operators.privacy import with_ages as _with_ages
+from scanlake.operators.profile import value_profile
 from scanlake.operators.scope import (
     exclude_derived as _exclude_derived,
     normalize_manufacturer_by_config as _by_config,
@@ -93,3 +94,11 @@ def with_ages(spark: SparkSession, base: str) -> DataFrame:
 
 def acquisition_timestamps(spark: SparkSession, base: str) -> DataFrame:
     return with_acquisition_ts(series(spark, base)).select(*KEYS, "acquisition_ts")
+
+
+def rule_effect(spark: SparkSession, base: str) -> DataFrame:
+    return curate.rule_effect(unclassified_series(spark, base), read_table(spark, base, "series_type_rules"))
+
+
+def series_value_profile(spark: SparkSession, base: str) -> DataFrame:
+    return value_profile(series(spark, base))

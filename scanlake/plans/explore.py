@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.operators import explore
@@ -12,6 +14,7 @@ from scanlake.sources.dictionary import build_tag_dictionary as _build_dictionar
 from scanlake.sources.tables import read_table
 
 LOOKUP_KEYWORDS = ("SliceThickness", "Modality", "Manufacturer", "CTDIvol", "PatientAge")
+CROSSED = ("SliceThickness", "Manufacturer")
 
 
 def dictionary(spark: SparkSession, base: str) -> DataFrame:
@@ -29,8 +32,10 @@ def lookup_keywords(spark: SparkSession, base: str) -> DataFrame:
     return _lookup(dictionary(spark, base), LOOKUP_KEYWORDS)
 
 
-def long_view(spark: SparkSession, base: str) -> DataFrame:
-    return explore.tags_long(bronze(spark, base), dictionary(spark, base))
+def long_view(spark: SparkSession, base: str, keywords: Sequence[str] | None = None) -> DataFrame:
+    """The long view, or only the tags with one of ``keywords``."""
+    known = dictionary(spark, base)
+    return explore.tags_long(bronze(spark, base), known, keywords and explore.tag_ids_of(known, keywords))
 
 
 def build_tags_long(spark: SparkSession, base: str) -> DataFrame:
@@ -53,11 +58,11 @@ def top_tags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, base: str) -> DataFrame:
-    return explore.value_counts(long_view(spark, base), "BodyPartExamined", 10)
+    return explore.value_counts(long_view(spark, base, ["BodyPartExamined"]), "BodyPartExamined", 10)
 
 
 def tag_values_by_modality(spark: SparkSession, base: str) -> DataFrame:
-    return explore.tag_values_by_modality(long_view(spark, base), series(spark, base), "ConvolutionKernel")
+    return explore.tag_values_by_modality(long_view(spark, base, ["ConvolutionKernel"]), series(spark, base), "ConvolutionKernel")
 
 
 def tag_difference(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +70,7 @@ def tag_difference(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_tag_counts(spark: SparkSession, base: str) -> DataFrame:
-    return explore.cross_tag_counts(long_view(spark, base), series(spark, base), ("SliceThickness", "Manufacturer"),
+    return explore.cross_tag_counts(long_view(spark, base, CROSSED), series(spark, base), CROSSED,
                                     "CT", 20, ("slice_thickness_value", "manufacturer_value"))
 
 

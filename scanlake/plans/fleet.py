@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake.operators import fleet
 from scanlake.operators.scope import (
+    scout_exclusion_gap as _scout_exclusion_gap,
     slice_category as _slice_category,
     threshold_filter as _threshold_filter,
     vendor_qualification as _vendor_qualification,
@@ -113,3 +114,11 @@ def series_type_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def thickness_raw_vs_curated(spark: SparkSession, base: str) -> DataFrame:
     return fleet.thickness_raw_vs_curated(instances(spark, base), series(spark, base), "CT")
+
+
+def station_weekly_change(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.study_changes(series(spark, base), "station_name", "week")
+
+
+def scout_exclusion_gap(spark: SparkSession, base: str) -> DataFrame:
+    return _scout_exclusion_gap(series(spark, base))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake.session import run_folder
 from scanlake.sources import landing
+from scanlake.sources.archives import with_identifiers
 from scanlake.sources.tables import read_bronze, read_table
 
 log = logging.getLogger(__name__)
@@ -49,3 +50,14 @@ def migrate_payload_to_variant(spark: SparkSession, base: str) -> DataFrame:
         .write.mode("overwrite").parquet(out)
     log.info("payload migration: %d rows, %d did not parse", obs.get["rows"], obs.get["unparsed"])
     return spark.read.parquet(out)
+
+
+def onboard_archive(spark: SparkSession, base: str, table: str = "dicom_dose_feed", load_time: str = "received_at") -> DataFrame:
+    """Stores another archive's accepted rows in the canonical bronze layout and logs how many were rejected."""
+    out = run_folder(spark, "bronze_onboarded")
+    obs = Observation("onboard")
+    checked = with_identifiers(read_table(spark, base, table), load_time).observe(
+        obs, F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    checked.filter("accepted").drop("accepted").write.parquet(out)
+    log.info("archive %s: accepted %d, rejected %d rows", table, obs.get["accepted"], obs.get["rejected"])
+    return spark.read.parquet(out)

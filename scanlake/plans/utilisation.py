@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.operators import utilisation as u
-from scanlake.plans.inputs import series
+from scanlake.plans.inputs import instances, series
 from scanlake.sources.tables import read_table
 
 AS_OF = "2025-12-31"
@@ -28,3 +28,7 @@ def station_utilisation_report(spark: SparkSession, base: str) -> DataFrame:
     reg = read_table(spark, base, "station_registry")
     return u.station_utilisation_report(
         u.study_duration(s, "CT", AS_OF, 90), u.interpatient_gaps(s, "CT", True), u.station_sites(s, reg, "CT"))
+
+
+def station_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    return u.hourly_load(instances(spark, base), "CT")

@@ -2,19 +2,22 @@
 
 Tables live as Parquet under one folder, one ``<name>.parquet`` each.  The
 configuration tables are joined plainly, so Spark picks the join by their size; rules and
-patterns that parameterise an expression are read through a size check.
+patterns are read as one array value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import VariantType
 
 BRONZE_COLUMNS = ("study_instance_uid", "series_instance_uid", "sop_instance_uid", "dicom_payload", "_ingestion_timestamp")
 PAYLOAD_NAMES = ("dicom_payload", "payload", "metadata", "dicom_json", "dicom_metadata")
-
-# Upper bound on rows of a configuration table that is compiled into an
-# expression or broadcast to every executor.
-MAX_CONFIG_ROWS = 10_000
+# Other names of the UID columns, compared without case.
+UID_NAMES = {
+    "study_instance_uid": ("study_uid", "studyinstanceuid", "studyuid"),
+    "series_instance_uid": ("series_uid", "seriesinstanceuid", "seriesuid"),
+    "sop_instance_uid": ("sop_uid", "instance_uid", "sopinstanceuid"),
+}
 
 
 def table_path(base: str, name: str) -> str:
@@ -42,13 +45,15 @@ def require_payload(df: DataFrame, payload_col: str = "dicom_payload") -> DataFr
     return df
 
 
-def collect_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list[Row]:
-    """Rows of a configuration table, refusing tables above ``max_rows``.
+def payload_column(df: DataFrame) -> str | None:
+    """The payload: a VARIANT column first, else the first present of the usual names."""
+    variants = [f.name for f in df.schema if isinstance(f.dataType, VariantType)]
+    return next((n for n in (*variants, *PAYLOAD_NAMES) if n in df.columns), None)
 
-    Used only for tables that parameterise an expression (rules, patterns);
-    data tables never pass through the driver.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table exceeds {max_rows} rows; refusing to compile it")
-    return rows
+
+def uid_column(df: DataFrame, name: str) -> str | None:
+    """The column that holds the UID ``name``, under that name or a usual variant."""
+    if name in df.columns:
+        return name
+    present = {c.lower(): c for c in reversed(df.columns)}
+    return next((present[n] for n in UID_NAMES[name] if n in present), None)
