@@ -160,12 +160,11 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
             for s in (shingles(t, n) for t in batch["text"]):
                 bounds = np.searchsorted(s, np.arange(1, FRAGMENTS).astype(np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
                 for f, grams in enumerate(np.split(s, bounds)):
-                    # Within a fragment, the next 32 bits tell n-grams apart.
-                    for k, v in zip(out, (set_key(s), f, len(s), (grams >> np.uint64(20)).astype(np.uint32).view(np.int32))):
+                    for k, v in zip(out, (set_key(s), f, len(s), grams.view(np.int64))):
                         out[k].append(v)
             yield out
 
-    fragments = map_batches(texts.select("text"), cut, "node long, fragment int, size int, grams array<int>", rows=1_000)
+    fragments = map_batches(texts.select("text"), cut, "node long, fragment int, size int, grams array<long>", rows=1_000)
     fragments = fragments.join(nodes, "node", "left_semi").groupBy("node", "fragment").agg(F.first("size").alias("size"), F.first("grams").alias("grams"))
     side = lambda name: fragments.select(F.col("node").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("grams").alias(f"{name}_grams"))
     each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
