@@ -27,9 +27,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of linked near-duplicates."""
-    groups = similar_classes(docs, shingle=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of linked near-duplicates, that with the smallest id.
+
+    Rows with equal ids or none are told apart by their content; of rows that
+    are equal throughout, one stays.
+    """
+    no_id = F.col("doc_id").isNull()
+    key = F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_row", key)
+    groups = similar_classes(keyed, shingle=5, percent=80, id_col="_row")
+    return keyed.join(groups.where("_row <> component_id").select("_row"), "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
