@@ -26,6 +26,7 @@ from scanlake.llm.text import map_batches
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 65_536
 SAMPLE_RECORDS, SAMPLE_CHARS = 1_000, 16_384  # records, and characters of each, that the dictionary is trained on
+SAMPLE_PIECES = 4         # pieces that a longer record gives
 MIN_REVISIT_BYTES = 1_000
 MAX_ARCHIVE_BYTES = 256 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -47,13 +48,26 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str =
     return pages.join(holders, "digest", "left").withColumn("refers_to", F.when(F.col(id_col) != F.col("holder"), F.col("holder")))
 
 
-def train_dictionary(payloads: DataFrame, column: str) -> bytes:
+def sample_pieces(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
+    """Pieces of about ``SAMPLE_RECORDS`` payloads, drawn by id so that frequent payloads come in proportion.
+
+    A long payload gives evenly spaced pieces, from its start to its end.
+    """
+    pages = pages.where(F.col(payload_col) != "")
+    share = min(1.0, SAMPLE_RECORDS / max(pages.count(), 1))
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    spare = F.length(payload_col) - size
+    spread = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)),
+                         lambda i: F.substring(payload_col, (F.floor(i * spare / (SAMPLE_PIECES - 1)) + 1).cast("int"), F.lit(size)))
+    pieces = F.when(F.length(payload_col) <= SAMPLE_CHARS, F.array(payload_col)).otherwise(spread)
+    return pages.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30))).select(F.explode(pieces).alias("piece"))
+
+
+def train_dictionary(pages: DataFrame, id_col: str, payload_col: str) -> bytes:
     """A dictionary for records like these; empty when there are too few to learn from."""
-    n = payloads.count()
-    share = min(1.0, SAMPLE_RECORDS / max(n, 1))
-    rows = payloads.where(F.pmod(F.xxhash64(column), F.lit(1 << 20)) < int(share * (1 << 20))).select(F.substring(column, 1, SAMPLE_CHARS)).collect()
+    rows = sample_pieces(pages, id_col, payload_col).collect()
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(r[0].encode() for r in rows if r[0]), k=512, d=8).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(r.piece.encode() for r in rows), k=512, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):  # a few or equal records hold nothing to share
         return b""
 
@@ -84,7 +98,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     task writes under a name of its own and only names that finished tasks
     return count, so lost or repeated tasks leave no record twice.
     """
-    dictionary = train_dictionary(pages, payload_col)
+    dictionary = train_dictionary(pages, id_col, payload_col)
     rows = with_revisits(pages.select(id_col, url_col, payload_col), id_col, payload_col).select(id_col, url_col, "payload", "digest", "refers_to")
 
     def run(batches):
