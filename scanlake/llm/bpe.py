@@ -84,7 +84,7 @@ class Codec:
         self.to_symbols = dict(enumerate(symbols))
         self.to_byte = {c: b for b, c in enumerate(symbols)}
         self.cache_size = cache_size
-        self.cache: dict[str, tuple[str, str]] = {}
+        self.cache: dict[str, str] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merge rules to a short run of symbols: lowest rank first, leftmost on ties."""
@@ -127,31 +127,30 @@ class Codec:
             return self.merge(symbols)
         return list(self.stream(symbols))
 
-    def encode_pieces(self, text: str) -> Iterator[tuple[str, str]]:
-        """Per piece of the text: ids joined by a space, tokens joined by a space."""
+    def encode_pieces(self, text: str) -> Iterator[str]:
+        """The ids of each piece of the text, joined by a space."""
         start = 0
         for mark in self.specials.finditer(text):
             yield from self._plain(text[start:mark.start()])
-            yield str(self.special[mark[0]]), mark[0]
+            yield str(self.special[mark[0]])
             start = mark.end()
         yield from self._plain(text[start:] if start else text)
 
-    def _plain(self, text: str) -> list[tuple[str, str]]:
+    def _plain(self, text: str) -> list[str]:
         if self.nfc:
             text = unicodedata.normalize("NFC", text)
         if self.lower:
             text = text.replace("Σ", "σ").lower()  # letter by letter, without the word-final form
         pieces, cache = self.pieces(text), self.cache
         for piece in set(pieces).difference(cache):
-            tokens = self.tokens(piece)
-            cache[piece] = " ".join([str(self.vocab[t]) for t in tokens]), " ".join(tokens)
+            cache[piece] = " ".join([str(self.vocab[t]) for t in self.tokens(piece)])
         out = [cache[piece] for piece in pieces]
         if len(cache) > self.cache_size:  # frequent words come early, so the first half stays
             self.cache = dict(islice(cache.items(), self.cache_size // 2))
         return out
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for ids, _ in self.encode_pieces(text) for i in ids.split()]
+        return [int(i) for ids in self.encode_pieces(text) for i in ids.split()]
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Text for token ids, piece by piece.
@@ -161,8 +160,10 @@ class Codec:
         Files without a decoder give the tokens themselves with a space between.
         """
         if not self.byte_level:
-            for n, i in enumerate(ids):
-                yield (" " if n else "") + self.token[i]
+            ids, gap = iter(ids), ""
+            while some := list(islice(ids, 4_096)):
+                yield gap + " ".join(map(self.token.__getitem__, some))
+                gap = " "
             return
         state = Utf8State()
         for i in ids:
@@ -224,9 +225,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
         for batch in batches:
             out = {id_col: batch[id_col], "n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "token_ids": []}
             for text in batch[text_col]:
-                parts = list(codec.encode_pieces(text or ""))
-                ids = " ".join([p[0] for p in parts])
-                decoded = " ".join([p[1] for p in parts]) if not codec.byte_level else codec.decode(map(int, ids.split()))
+                ids = " ".join(codec.encode_pieces(text or ""))
+                decoded = codec.decode(map(int, ids.split()))
                 out["n_tokens"].append(ids.count(" ") + bool(ids))
                 out["ids_sha256"].append(hashlib.sha256(ids.encode()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())

@@ -16,6 +16,7 @@ from scanlake.llm.repetition import repetition_rules
 from scanlake.llm.secrets import scan_secrets
 from scanlake.llm.similar import similar_classes
 from scanlake.llm.text import fold
+from scanlake.llm.token_counts import count_tokens
 from scanlake.session import run_folder
 from scanlake.sources.tables import read_table
 
@@ -82,3 +83,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return similar_classes(read_table(spark, base, "documents"), shingle=4, percent=85)
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 2,048 tokens."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_path(WORD_TOKENIZER)).select("doc_id", "tokens.*")
