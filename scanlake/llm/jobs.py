@@ -15,8 +15,10 @@ from scanlake.llm.passages import remove_repeated
 from scanlake.llm.repetition import repetition_rules
 from scanlake.llm.secrets import scan_secrets
 from scanlake.llm.similar import similar_classes
+from scanlake.llm.spelling import spelling_variants
 from scanlake.llm.text import fold
 from scanlake.llm.token_counts import count_tokens
+from scanlake.llm.whitening import whiten
 from scanlake.session import run_folder
 from scanlake.sources.tables import read_table
 
@@ -89,3 +91,13 @@ def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of 2,048 tokens."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return count_tokens(docs, tokenizer_path(WORD_TOKENIZER)).select("doc_id", "tokens.*")
+
+
+def spelling_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every word of the documents with the commoner spelling that it is one letter away from."""
+    return spelling_variants(read_table(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings on their eight leading components, each with variance 1."""
+    return whiten(read_table(spark, base, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
