@@ -7,7 +7,9 @@ words always holds a whole block, so only windows around hits need a closer
 look: hits are extended to maximal repeats by comparing the full windows.
 
 Both comparisons run by content.  A task first merges equal windows of its own
-texts, so however often a passage occurs, each task sends it once.
+texts, so however often a passage occurs, each task sends it once to the part
+that judges its content.  Where it stands is known to be repeated by then, so
+these places travel apart from it, spread over all parts.
 """
 
 from __future__ import annotations
@@ -20,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.text import covered, map_batches, pack, repeated, slices, split_words, unpack, window_hashes, word_hashes
+from scanlake.llm.text import among, covered, map_batches, pack, parts_for, repeated, slices, split_words, unpack, window_hashes, word_hashes
 
 BLOCK = 18
 WINDOW = 2 * BLOCK - 1
 SLICE_CHARS = 6_000_000
-GROUP = "part int, prints binary, several binary, wanted binary, texts binary, places binary, keys binary"
+GROUP = "part int, known boolean, prints binary, several binary, wanted binary, texts binary, places binary, keys binary"
 RUNS = "row_key long, start int, length int"
 
 
@@ -38,48 +40,60 @@ def runs(keys: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
     return {"row_key": keys[new], "start": places[new], "length": places[last] - places[new] + 1 if len(new) else places[new]}
 
 
-def merged(prints: np.ndarray, parts: np.ndarray, texts: np.ndarray, places: np.ndarray, wanted: np.ndarray, keys: np.ndarray, kind: type) -> Iterator[dict]:
+def merged(prints: np.ndarray, part_of: np.ndarray, texts: np.ndarray, places: np.ndarray, wanted: np.ndarray, keys: np.ndarray, kind: type, parts: int) -> Iterator[dict]:
     """Windows of one slice by part: each content once, and where the wanted ones stand.
 
     ``kind`` is the width of a fingerprint; a narrow one may report a chance
-    match, which a later comparison must tell apart.
+    match, which a later comparison must tell apart.  Wanted places that repeat
+    within the slice come as runs in one row marked ``known``, in any part.
     """
-    order = np.argsort(parts, kind="stable")
-    cuts = np.flatnonzero(np.diff(parts[order])) + 1
+    order = np.argsort(part_of, kind="stable")
+    cuts = np.flatnonzero(np.diff(part_of[order])) + 1
+    found = []
     for at in np.split(order, cuts) if len(order) else []:
         print_, want = prints[at].astype(kind), wanted[at]
         several = repeated(print_)
-        ask = np.concatenate([at[want & several], at[want & ~several]])
+        found.append(at[want & several])
+        ask = at[want & ~several]
         used, local = np.unique(texts[ask], return_inverse=True)
         yield {
-            "part": int(parts[at[0]]),
+            "part": int(part_of[at[0]]),
+            "known": False,
             "prints": print_[~several & ~want].tobytes(),
             "several": np.unique(print_[several]).tobytes(),
-            "wanted": np.concatenate([print_[want & several], print_[want & ~several]]).tobytes(),
+            "wanted": print_[want & ~several].tobytes(),
             "texts": pack(np.diff(local, prepend=0), np.int32),
             "places": pack(np.diff(places[ask], prepend=0), np.int32),
             "keys": keys[used].tobytes(),
         }
+    at = joined(found, np.int64)
+    if len(at):
+        r = runs(keys[texts[at]], places[at])
+        yield {"part": int(prints[0] % np.uint64(parts)), "known": True, "prints": b"", "several": b"", "wanted": b"",
+               "texts": pack(r["start"], np.int32), "places": pack(r["length"], np.int32), "keys": r["row_key"].tobytes()}
 
 
 def find_repeated(groups: DataFrame, kind: type) -> DataFrame:
     """Places whose content occurs more than once, as runs."""
     def match(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        several = np.unique(np.concatenate([np.frombuffer(r["several"], kind) for r in rows]))
+        told = [r for r in rows if r["known"]]
+        rows = [r for r in rows if not r["known"]]
+        several = np.unique(joined([np.frombuffer(r["several"], kind) for r in rows], kind))
         wanted = [np.frombuffer(r["wanted"], kind) for r in rows]
-        # Within a row, wanted places of a repeated content come first and are known.
-        once = [w[~np.isin(w, np.frombuffer(r["several"], kind))] for w, r in zip(wanted, rows)]
-        all_ = np.sort(np.concatenate([several, *once, *(np.frombuffer(r["prints"], kind) for r in rows)]))
-        twice = np.concatenate([several, all_[1:][all_[1:] == all_[:-1]]])
+        all_ = np.sort(joined([*wanted, *(np.frombuffer(r["prints"], kind) for r in rows)], kind))
+        twice = np.unique(np.concatenate([several, all_[1:][all_[1:] == all_[:-1]]]))
         keys, places = [], []
         for r, w in zip(rows, wanted):
-            hit = np.isin(w, twice)
-            own = np.frombuffer(r["keys"], np.int64)
-            keys.append(own[np.cumsum(unpack(r["texts"], np.int32))[hit]])
+            hit = among(twice, w)
+            keys.append(np.frombuffer(r["keys"], np.int64)[np.cumsum(unpack(r["texts"], np.int32))[hit]])
             places.append(np.cumsum(unpack(r["places"], np.int32))[hit])
-        found = runs(np.concatenate(keys), np.concatenate(places))
-        return pa.table({"row_key": pa.array(found["row_key"], pa.int64()), "start": pa.array(found["start"].astype(np.int32)), "length": pa.array(found["length"].astype(np.int32))})
+        found = runs(joined(keys, np.int64), joined(places, np.int64))
+        return pa.table({
+            "row_key": pa.array(joined([found["row_key"], *(np.frombuffer(r["keys"], np.int64) for r in told)], np.int64)),
+            "start": pa.array(joined([found["start"], *(unpack(r["texts"], np.int32) for r in told)], np.int32).astype(np.int32)),
+            "length": pa.array(joined([found["length"], *(unpack(r["places"], np.int32) for r in told)], np.int32).astype(np.int32)),
+        })
 
     return groups.groupBy("part").applyInArrow(match, RUNS)
 
@@ -108,7 +122,7 @@ def anchor_hits(docs: DataFrame, parts: int) -> DataFrame:
                 texts.append(np.full(len(hashes[-1]), i))
                 places.append(np.arange(len(hashes[-1])))
         h, t, p = joined(hashes, np.uint64), joined(texts, np.int64), joined(places, np.int64)
-        yield from merged(h >> np.uint64(32), (h % np.uint64(parts)).astype(np.int64), t, p // BLOCK, p % BLOCK == 0, np.array(batch["row_key"], np.int64), np.uint32)
+        yield from merged(h >> np.uint64(32), (h % np.uint64(parts)).astype(np.int64), t, p // BLOCK, p % BLOCK == 0, np.array(batch["row_key"], np.int64), np.uint32, parts)
 
     return find_repeated(map_batches(docs.select("row_key", "text"), lambda b: by_slice(b, send), GROUP), np.uint32)
 
@@ -143,7 +157,7 @@ def repeated_windows(hits: DataFrame, parts: int) -> DataFrame:
                 texts.append(np.full(len(at), i))
                 places.append(at)
         h, m, t, p = joined(hashes, np.uint64), joined(least, np.uint64), joined(texts, np.int64), joined(places, np.int64)
-        yield from merged(h, (m * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64) % parts, t, p, np.ones(len(p), bool), np.array(batch["row_key"], np.int64), np.uint64)
+        yield from merged(h, (m * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64) % parts, t, p, np.ones(len(p), bool), np.array(batch["row_key"], np.int64), np.uint64, parts)
 
     return find_repeated(map_batches(hits, lambda b: by_slice(b, send), GROUP), np.uint64)
 
@@ -160,7 +174,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if ``with_text``.  Null and short texts keep all they have.  Rows repeated
     in full are passages that occur more than once.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs, text_col)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key"))
     # Both joins take the same columns, so the texts are shuffled once.
     hits = docs.join(collected(anchor_hits(docs, parts)), "row_key").select("id", "row_key", "text", "hits")

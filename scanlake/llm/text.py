@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 BYTE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WORD_FACTOR = np.uint64(0xD1342543DE82EF95)
+PART_BYTES = 50_000_000
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -66,15 +67,14 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterato
     return df.mapInArrow(run, spark_schema)
 
 
-def _powers(factor: np.uint64, n: int, known: dict[tuple[int, int], np.ndarray] = {}) -> tuple[np.ndarray, np.ndarray]:
-    """factor**0..n and their inverses modulo 2**64; kept for the longest text so far."""
-    up, down = known.get((int(factor), 1)), known.get((int(factor), -1))
-    if up is None or len(up) <= n:
-        size = max(1 << 16, 1 << (n + 1).bit_length())
-        inverse = np.uint64(pow(int(factor), -1, 1 << 64))
-        up, down = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, f)]), dtype=np.uint64) for f in (factor, inverse))
-        known[int(factor), 1], known[int(factor), -1] = up, down
-    return up[: n + 1], down[: n + 1]
+def _powers(factor: np.uint64, n: int) -> np.ndarray:
+    """factor**0..n modulo 2**64."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, factor, np.uint64)]), dtype=np.uint64)
+
+
+SPAN_CHUNK = 1 << 16
+INVERSE_FACTOR = np.uint64(pow(int(BYTE_FACTOR), -1, 1 << 64))
+UP, DOWN = _powers(BYTE_FACTOR, SPAN_CHUNK), _powers(INVERSE_FACTOR, SPAN_CHUNK)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -84,13 +84,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _span_hashes(codes: np.ndarray, factor: np.uint64, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for many spans, from one running polynomial sum."""
-    up, down = _powers(factor, len(codes))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * up[:-1], dtype=np.uint64)])
-    return _mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-
-
 def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word, as ``split_words`` cuts them."""
     space = np.concatenate([[True], IS_SPACE[np.frombuffer(data, np.uint8)], [True]])
@@ -99,8 +92,23 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of every byte span, the same in every process."""
-    return _span_hashes(BYTE_CODES[raw], BYTE_FACTOR, starts, ends)
+    """64-bit hash of every byte span, the same in every process; spans are in order and apart.
+
+    Spans are cut from a running polynomial sum, started anew every
+    ``SPAN_CHUNK`` bytes, so its tables stay small for texts of any length.
+    """
+    out = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + SPAN_CHUNK, side="right")))
+        a, b = int(starts[i]), int(ends[j - 1])
+        up, down = (UP, DOWN) if b - a <= SPAN_CHUNK else (_powers(f, b - a) for f in (BYTE_FACTOR, INVERSE_FACTOR))
+        sums = np.zeros(b - a + 1, np.uint64)
+        np.cumsum(BYTE_CODES[raw[a:b]] * up[:b - a], out=sums[1:])
+        s, e = starts[i:j] - a, ends[i:j] - a
+        out[i:j] = (sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64)
+        i = j
+    return _mix(out)
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -108,9 +116,21 @@ def word_hashes(data: bytes) -> np.ndarray:
 
 
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """Rolling hash of every run of ``n`` consecutive word hashes."""
-    starts = np.arange(max(0, len(words) - n + 1))
-    return _span_hashes(words, WORD_FACTOR, starts, starts + n)
+    """Hash of every run of ``n`` consecutive word hashes, put together from runs of 1, 2, 4 and so on."""
+    count = max(0, len(words) - n + 1)
+    total, done, size, run = np.zeros(count, np.uint64), 0, 1, words
+    while count and size <= n:
+        if n & size:
+            total += run[done:done + count] * _power(done)
+            done += size
+        if size * 2 <= n:
+            run = run[:-size] + run[size:] * _power(size)
+        size *= 2
+    return _mix(total + np.uint64(n))
+
+
+def _power(k: int) -> np.uint64:
+    return np.uint64(pow(int(WORD_FACTOR), k, 1 << 64))
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -151,6 +171,22 @@ def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str, row
     return run
 
 
+def among(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """True where a value occurs in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def parts_for(docs: DataFrame, text_col: str = "text") -> int:
+    """Into how many parts to deal fingerprints of these texts, so that each part fits in memory.
+
+    At least one per shuffle partition, and one for every ``PART_BYTES`` of text.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+
+
 def pack(values: np.ndarray, kind: type) -> bytes:
     return zstandard.compress(values.astype(kind).tobytes(), 1)
 
