@@ -8,7 +8,8 @@ recursion gives the likelihood.
 
 Counts of frequent words are summed per class and stay small.  Every other
 word's count comes from a shuffle by word, in which each task first merges its
-own texts, and goes back to the texts as partial sums.
+own texts, and goes back as partial sums: packed per group of texts that were
+merged together, and added up there.
 """
 
 from __future__ import annotations
@@ -20,15 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.text import hash_spans, lower_ascii, map_batches, pack, slices, unpack, word_spans
+from scanlake.llm.text import hash_spans, lower_ascii, map_batches, pack, parts_for, slices, unpack, word_spans
 from scanlake.session import run_folder
 
 FREQUENT = 2_000       # words with a class of their own
 ENDINGS = 256          # classes of the other words
 STATES = 4
-ROUNDS = 2             # Baum-Welch rounds over all training texts
-SAMPLE_TEXTS = 400     # expected texts from which frequent words and the first estimate are drawn
-SAMPLE_ROUNDS = 15
+ROUNDS = 5             # Baum-Welch rounds over all training texts
 ADD = 0.1              # added to every word count
 SLICE_TOKENS = 400_000
 END = FREQUENT + ENDINGS
@@ -111,16 +110,26 @@ class Hmm:
         return Hmm(*(p / p.sum(axis=-1, keepdims=True) for p in parts))
 
 
-def first_estimate(texts: list[np.ndarray]) -> Hmm:
-    """Baum-Welch on a small sample from a random start."""
-    rng = np.random.default_rng(3)
-    emit = np.bincount(np.concatenate([[END], *texts]), minlength=END + 1) + 0.1
-    emit = emit * np.exp(rng.normal(0, 1, (STATES, END + 1)))
-    model = Hmm(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / (STATES - 1)), emit / emit.sum(axis=1, keepdims=True))
-    np.fill_diagonal(model.move, 0.9)
-    for _ in range(SAMPLE_ROUNDS if texts else 0):
-        model = model.updated(model.run(texts, learn=True)[1])
-    return model
+def first_estimate(counts: np.ndarray) -> Hmm:
+    """States that last, each with the corpus's class frequencies, set apart by noise."""
+    emit = (counts + 0.1) * np.exp(np.random.default_rng(3).normal(0, 1, (STATES, len(counts))))
+    move = np.full((STATES, STATES), 0.1 / (STATES - 1))
+    np.fill_diagonal(move, 0.9)
+    return Hmm(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=1, keepdims=True))
+
+
+def frequent_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the commonest words, counted over all texts and merged within tasks first."""
+    def run(batches):
+        for batch in batches:
+            found = [t or "" for t in batch["text"]]
+            for start, end in slices(found, 8_000_000):
+                word, n = np.unique(np.concatenate([classify(t, np.zeros(0, np.uint64))[0] for t in found[start:end]]), return_counts=True)
+                yield {"word": word.view(np.int64), "n": n}
+
+    counts = map_batches(texts.select("text"), run, "word long, n long", rows=10_000).groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    return np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
 
 
 def token_slices(texts: list[np.ndarray]):
@@ -166,12 +175,13 @@ def starts_of(*keys: np.ndarray) -> np.ndarray:
 def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
     """What the words outside ``frequent`` add to each text, from their counts in all training texts.
 
-    Rows with ``row_key``: the sum of log10(count + ADD) over the text's words
-    and ``n`` words known from training.  Rows with ``class``: its ``n``
-    distinct training words.  Texts travel as merged groups: a word goes once
-    from each group, with its count there and the texts that hold it.
+    Texts travel as merged groups: a word goes once from each group, with its
+    count there and the texts that hold it.  Rows with ``bundle`` answer one
+    group: for each text in ``keys`` the sum of log10(count + ADD) over its
+    words of this part, and how many of them training knows.  Rows with
+    ``class``: its ``n`` distinct training words.
     """
-    names = ("part", "words", "classes", "trained", "held", "texts", "times", "keys")
+    names = ("part", "bundle", "words", "classes", "trained", "held", "texts", "times", "keys")
 
     def send(batches):
         for batch in batches:
@@ -194,11 +204,12 @@ def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFra
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         out = {name: [] for name in names}
+        bundle = int(keys[0])
         for p in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[p]:cuts[p + 1]]
             word = starts_of(h[at])
             used, local = np.unique(t[at], return_inverse=True)
-            row = (int(p), h[at][word].tobytes(), pack(c[at][word] - FREQUENT, np.uint8), pack(np.add.reduceat(times[at] * train[t[at]], word), np.uint32),
+            row = (int(p), bundle, h[at][word].tobytes(), pack(c[at][word] - FREQUENT, np.uint8), pack(np.add.reduceat(times[at] * train[t[at]], word), np.uint32),
                    pack(np.diff(np.append(word, len(at))), np.uint32), pack(local, np.uint32), pack(times[at], np.uint32), keys[used].tobytes())
             for name, value in zip(names, row):
                 out[name].append(value)
@@ -213,26 +224,39 @@ def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFra
         kinds[place] = np.concatenate([unpack(r["classes"], np.uint8) for r in rows])
         distinct = np.bincount(kinds[total > 0], minlength=ENDINGS)
         classes = np.flatnonzero(distinct)
-        keys, sums, seen, start = [], [], [], 0
+        out = {"bundle": [], "keys": [], "sums": [], "seen": []}
+        start = 0
         for r, w in zip(rows, words):
             c = np.repeat(total[place[start:start + len(w)]], unpack(r["held"], np.uint32))
             start += len(w)
-            own, local, times = np.frombuffer(r["keys"], np.int64), unpack(r["texts"], np.uint32), unpack(r["times"], np.uint32)
-            keys.append(own)
-            sums.append(np.bincount(local, times * np.log10(c + ADD), len(own)))
-            seen.append(np.bincount(local, times * (c > 0), len(own)))
-        keys = np.concatenate(keys)
-        none = np.zeros(len(classes), bool)
+            local, times = unpack(r["texts"], np.uint32), unpack(r["times"], np.uint32)
+            size = len(r["keys"]) // 8
+            out["bundle"].append(r["bundle"])
+            out["keys"].append(r["keys"])
+            out["sums"].append(np.bincount(local, times * np.log10(c + ADD), size).tobytes())
+            out["seen"].append(pack(np.bincount(local, times * (c > 0), size), np.uint32))
+        blank, none = [None] * len(rows), [None] * len(classes)
         return pa.table({
-            "row_key": pa.array(np.concatenate([keys, classes]), pa.int64(), mask=np.concatenate([np.zeros(len(keys), bool), ~none])),
-            "class": pa.array(np.concatenate([np.zeros(len(keys), np.int32), classes.astype(np.int32)]), pa.int32(), mask=np.concatenate([np.ones(len(keys), bool), none])),
-            "log_sum": pa.array(np.concatenate([*sums, np.zeros(len(classes))])),
-            "n": pa.array(np.concatenate([*seen, distinct[classes]]).astype(np.int64)),
+            "bundle": pa.array(out["bundle"] + none, pa.int64()),
+            **{k: pa.array(out[k] + none, pa.binary()) for k in ("keys", "sums", "seen")},
+            "class": pa.array(blank + classes.tolist(), pa.int32()),
+            "n": pa.array(blank + distinct[classes].tolist(), pa.int64()),
         })
 
-    schema = "part int, words binary, classes binary, trained binary, held binary, texts binary, times binary, keys binary"
-    found = map_batches(docs.select("row_key", "text", "train"), send, schema).groupBy("part").applyInArrow(count, "row_key long, class int, log_sum double, n long")
-    return found.groupBy("row_key", "class").agg(F.sum("log_sum").alias("log_sum"), F.sum("n").alias("n"))
+    schema = "part int, bundle long, words binary, classes binary, trained binary, held binary, texts binary, times binary, keys binary"
+    return map_batches(docs.select("row_key", "text", "train"), send, schema).groupBy("part").applyInArrow(count, "bundle long, keys binary, sums binary, seen binary, class int, n long")
+
+
+def unbundled(answers: DataFrame) -> DataFrame:
+    """Add up the answers to each group of texts: (row_key, log_sum, n)."""
+    def add(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        keys, local = np.unique(np.concatenate([np.frombuffer(r["keys"], np.int64) for r in rows]), return_inverse=True)
+        sums = np.bincount(local, np.concatenate([np.frombuffer(r["sums"]) for r in rows]), len(keys))
+        seen = np.bincount(local, np.concatenate([unpack(r["seen"], np.uint32) for r in rows]), len(keys))
+        return pa.table({"row_key": keys, "log_sum": sums, "n": seen.astype(np.int64)})
+
+    return answers.where("bundle is not null").groupBy("bundle").applyInArrow(add, "row_key long, log_sum double, n long")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,15 +271,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~held_out).alias("train"), F.xxhash64(id_col, text_col).alias("row_key"))
-    n_train = docs.where("train").count()
-    picked = F.col("train") & (F.pmod("row_key", F.lit(1 << 20)) < int((1 << 20) * min(1.0, SAMPLE_TEXTS / max(n_train, 1))))
-
-    def words(batches):
-        for batch in batches:
-            yield {"word": np.concatenate([classify(t, np.zeros(0, np.uint64))[0] for t in batch["text"]]).view(np.int64).tolist()}
-
-    top = map_batches(docs.where(picked).select("text"), words, "word long").groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
+    frequent = frequent_words(docs.where("train"))
 
     def symbols(batches):
         for batch in batches:
@@ -265,19 +281,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     id_type = docs.schema["id"].dataType.simpleString()
     map_batches(docs.select("id", "row_key", "train", "text"), symbols, f"id {id_type}, row_key long, train boolean, symbols binary").write.parquet(f"{folder}/symbols")
     texts = spark.read.parquet(f"{folder}/symbols")
-    rare_word_sums(docs, frequent, int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(f"{folder}/rare")
+    rare_word_sums(docs, frequent, parts_for(docs)).write.parquet(f"{folder}/rare")
     rare = spark.read.parquet(f"{folder}/rare")
 
     counts = sum_counts(texts.where("train").select("symbols"), lambda b: np.bincount(np.concatenate(sequences(b)), minlength=END + 1), END + 1)
     distinct = (counts > 0).astype(float)
     distinct[FREQUENT:END] = 0
-    for r in rare.where("class is not null").collect():
+    for r in rare.where("class is not null").groupBy("class").agg(F.sum("n").alias("n")).collect():
         distinct[FREQUENT + r["class"]] = r.n
     total = counts.sum()
 
-    model = first_estimate([s for s in sequences({"symbols": sorted(r.symbols for r in texts.where(picked).select("symbols").collect())})])
+    model = first_estimate(counts)
     size = STATES + STATES ** 2 + STATES * (END + 1)
-    for _ in range(ROUNDS if n_train else 0):
+    for _ in range(ROUNDS if total else 0):
         def learn(batch, model=model):
             all_texts = sequences(batch)
             return sum(model.run([all_texts[i] for i in group], learn=True)[1] for group in token_slices(all_texts))
@@ -303,7 +319,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                    "base_score": [float(base[s].sum()) for s in all_texts], "score": [float(x + within[s].sum()) for x, s in zip(logs, all_texts)]}
 
     scored = map_batches(texts, forward, f"id {id_type}, row_key long, held_out boolean, copies long, n_tokens long, n_known long, base_score double, score double")
-    sums = rare.where("row_key is not null").select(
+    sums = unbundled(rare).select(
         F.lit(None).cast(id_type).alias("id"), "row_key", F.lit(None).cast("boolean").alias("held_out"), F.lit(0).alias("copies"), F.lit(0).alias("n_tokens"),
         F.col("n").alias("n_known"), F.col("log_sum").alias("base_score"), F.col("log_sum").alias("score"))
     each = scored.unionByName(sums).groupBy("row_key").agg(
