@@ -9,17 +9,17 @@ calibrates the probabilities.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.llm.text import map_batches, text_udf
 
 BITS = 15
-LETTER = re.compile(r"[^\W\d_]").search
+LETTER = regex.compile(r"\p{L}").search
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1_000  # expected rows per language that the weights are fitted on
 

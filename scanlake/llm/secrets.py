@@ -110,8 +110,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+KEY_NAME = r"(?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?"
+TO_END = rf"(?s:(?:(?!-----).)*)-----END {KEY_NAME}-----"
+# Without an END line: its header lines and long runs of base64, and a last line of base64 alone.
+GAP = r"(?:\s|\\[nr])"
+KEY_TEXT = (rf"(?:{GAP}*[A-Za-z0-9+/=]{{16,}})?(?:{GAP}+(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n]*|[A-Za-z0-9+/=]{{16,}}))*"
+            r"(?:\n[A-Za-z0-9+/=]+(?=\s*(?:\n|\Z)))?")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("private_key", f"-----BEGIN {KEY_NAME}-----(?:{TO_END}|{KEY_TEXT})"),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
