@@ -63,18 +63,6 @@ def body_region(body_part: Column) -> Column:
     )
 
 
-def body_region_split_spine(body_part: Column) -> Column:
-    """As :func:`body_region`, with spine text split into cervical, thoracic
-    and lumbar spine before the generic rules."""
-    u = F.upper(F.trim(body_part))
-    return (
-        F.when(u.contains("CERVICAL") & u.contains("SPINE"), F.lit("CERVICAL_SPINE"))
-        .when(u.contains("THORACIC") & u.contains("SPINE"), F.lit("THORACIC_SPINE"))
-        .when(u.contains("LUMBAR"), F.lit("LUMBAR_SPINE"))
-        .otherwise(body_region(body_part))
-    )
-
-
 # ---------------------------------------------------------------- ages
 
 AGE_PATTERN = r"^(\d{1,3})([YMWDymwd]?)$"
@@ -130,18 +118,45 @@ def time_of_day_seconds(time_text: Column) -> Column:
     return F.when(valid, h * 3600 + m * 60 + s)
 
 
-def acquisition_ts(date: Column, time_text: Column) -> Column:
-    """Zone-free timestamp of a date plus a TM time of day; NULL if either fails."""
+def fraction_of_second(text: Column, pattern: str, group: int) -> Column:
+    """The microseconds that a matched '.ffffff' group stands for; 0 without one."""
+    digits = F.regexp_extract(text, pattern, group).substr(2, 6)
+    return F.rpad(digits, 6, "0").cast("int")
+
+
+def acquisition_ts(date: Column, time_text: Column, fractional: bool = False) -> Column:
+    """Zone-free timestamp of a date plus a TM time of day; NULL if either fails.
+
+    ``fractional`` keeps the first six digits of the seconds' fraction.
+    """
     secs = time_of_day_seconds(time_text)
+    micros = fraction_of_second(F.trim(time_text), TIME_PATTERN, 5) if fractional else F.lit(0)
     return F.when(
         date.isNotNull() & secs.isNotNull(),
         F.make_timestamp_ntz(
             F.year(date), F.month(date), F.dayofmonth(date),
-            F.floor(secs / 3600).cast("int"), F.floor((secs % 3600) / 60).cast("int"), (secs % 60).cast("decimal(8,6)"),
+            F.floor(secs / 3600).cast("int"), F.floor((secs % 3600) / 60).cast("int"),
+            (secs % 60 + micros.cast("decimal(7,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(8,6)"),
         ),
     )
 
 
+DATE_TIME_PATTERN = r"^(\d{8})(\d{6})(\.\d{1,6})?([+-]\d{4})?$"
+
+
+def date_time(text: Column) -> Column:
+    """Zone-free timestamp of a DT text with all parts down to the second.
+
+    A fraction of up to six digits counts; a UTC offset is left out, as the
+    clock on the wall is wanted.  NULL when the text or its date or time is invalid.
+    """
+    t = F.trim(text)
+    ok = t.rlike(DATE_TIME_PATTERN)
+    date = F.when(ok, F.try_to_date(F.regexp_extract(t, DATE_TIME_PATTERN, 1), "yyyyMMdd"))
+    time = F.concat(F.regexp_extract(t, DATE_TIME_PATTERN, 2), F.regexp_extract(t, DATE_TIME_PATTERN, 3))
+    return acquisition_ts(date, time, fractional=True)
+
+
 # ---------------------------------------------------------------- dates
 
 GRAINS = ("year", "quarter", "month", "week", "day")

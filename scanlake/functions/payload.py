@@ -26,18 +26,24 @@ END_MARK = "~end of payload~"
 UPPER_HEX_TAG = r"^[0-9A-F]{8}$"
 
 
-def parse_payload(payload: Column) -> Column:
-    """The payload as a VARIANT object, or NULL when it is not one JSON object
-    without repeated keys.  Accepts STRING or VARIANT payload columns.
+def parse_value(text: Column) -> Column:
+    """The text as a VARIANT, or NULL when it is not exactly one JSON value
+    without repeated keys.
 
-    The parser ignores text behind the first value.  So the payload is parsed
-    as the first item of an array with a mark behind it: only if the payload is
+    The parser ignores text behind the first value.  So the text is parsed as
+    the first item of an array with a mark behind it: only if the text is
     exactly one value does the mark come second.
     """
-    text = payload.cast("string")
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     whole = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
-    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def parse_payload(payload: Column) -> Column:
+    """The payload as a VARIANT object, or NULL when it is not one JSON object
+    without repeated keys.  Accepts STRING or VARIANT payload columns."""
+    text = payload.cast("string")
+    return F.when(text.rlike(r"^\s*\{"), parse_value(text))
 
 
 def parse_variant_payload(payload: Column) -> Column:
@@ -106,12 +112,16 @@ def read_number(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(value).isin("DOUBLE", "FLOAT"), F.try_variant_get(v, path, "double"))
 
 
-def read_double(v: Column, tag: str | tuple, index: int = 0) -> Column:
-    path = value_path(tag, index)
+def double_at(v: Column, path: str) -> Column:
+    """The number at ``path``: a JSON number, or text that is a plain decimal, else NULL."""
     text = variant_text(v, path)
     return F.when(text.contains("E"), read_number(v, path)).otherwise(to_double(text))
 
 
+def read_double(v: Column, tag: str | tuple, index: int = 0) -> Column:
+    return double_at(v, value_path(tag, index))
+
+
 def read_int(v: Column, tag: str, index: int = 0) -> Column:
     path = value_path(tag, index)
     text = variant_text(v, path)

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from scanlake.functions.numbers import pct
 from scanlake.operators.scope import volumetric_scope, with_body_region
 
-DOSE_METRICS = ("ctdi_vol",)
-
 
 def volumetric_ct(series: DataFrame) -> DataFrame:
     return volumetric_scope(series).filter(F.col("modality") == "CT")
@@ -63,3 +61,15 @@ def dose_report_vs_header(events: DataFrame, series: DataFrame) -> DataFrame:
     hdr = volumetric_ct(series).groupBy("study_instance_uid").agg(F.max("ctdi_vol").alias("header_max_ctdi"))
     return ev.join(hdr, "study_instance_uid", "inner").select(
         "study_instance_uid", "events", "report_max_ctdi", "report_total_dlp", "header_max_ctdi")
+
+
+def dose_by_protocol(events: DataFrame, metrics: dict[str, str] | None = None, levels=(0.5, 0.75, 0.95)) -> DataFrame:
+    """Events per protocol and exact percentiles of their dose; events without a protocol form the NULL row.
+
+    ``metrics`` maps column names to the prefixes of their percentiles.
+    """
+    metrics = metrics or {"ctdi_vol": "ctdi", "dlp": "dlp"}
+    agg = events.groupBy("protocol_name").agg(
+        F.count("*").alias("events"), *[F.percentile(c, [float(p) for p in levels]).alias(f"_{c}") for c in metrics])
+    return agg.select("protocol_name", "events", *[
+        F.col(f"_{c}")[i].alias(f"{prefix}_p{round(p * 100):d}") for c, prefix in metrics.items() for i, p in enumerate(levels)])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scanlake.functions import payload as P
 from scanlake.functions.tags import MANUFACTURER_TAG, MODALITY_TAG, SOP_CLASS_TAG
 from scanlake.operators.extract import with_parsed_payload
+from scanlake.sources.tables import BRONZE_COLUMNS
 
 
 def _v() -> Column:
@@ -43,6 +44,7 @@ XRAY_DOSE_SR = "1.2.840.10008.5.1.4.1.1.88.67"
 EVENT_CODE = "113819"
 MEASURE_CODES = {"ctdi_vol": "113830", "dlp": "113838", "kvp": "113733"}
 PHANTOM_CODE = "113835"
+EVENT_UID_CODE = "113769"
 CONTENT_SEQUENCE = "0040A730"
 
 
@@ -51,7 +53,7 @@ def _text(v: Column, *steps) -> Column:
 
 
 def _number(v: Column, *steps) -> Column:
-    return P.to_double(_text(v, *steps))
+    return P.double_at(v, P.tag_path(*steps) + ".Value[0]")
 
 
 def sop_class(v: Column | None = None) -> Column:
@@ -98,9 +100,12 @@ def shared_group_params(bronze: DataFrame, enhanced_only: bool = True) -> DataFr
     )
 
 
+def _frame_items() -> Column:
+    return F.try_variant_get(_v(), P.tag_path("52009230") + ".Value", "array<variant>")
+
+
 def _frames(keep_without: bool) -> Column:
-    items = F.try_variant_get(_v(), P.tag_path("52009230") + ".Value", "array<variant>")
-    return F.posexplode_outer(items) if keep_without else F.posexplode(items)
+    return F.posexplode_outer(_frame_items()) if keep_without else F.posexplode(_frame_items())
 
 
 def explode_frames(bronze: DataFrame) -> DataFrame:
@@ -110,8 +115,8 @@ def explode_frames(bronze: DataFrame) -> DataFrame:
     item = F.col("_item")
     return f.select(
         "sop_instance_uid", F.col("frame_idx").cast("int"),
-        P.to_double(P.variant_text(item, "$['00289110'].Value[0]['00180050'].Value[0]")).alias("slice_thickness"),
-        P.to_double(P.variant_text(item, "$['00209113'].Value[0]['00200032'].Value[2]")).alias("image_position_z"),
+        P.double_at(item, "$['00289110'].Value[0]['00180050'].Value[0]").alias("slice_thickness"),
+        P.double_at(item, "$['00209113'].Value[0]['00200032'].Value[2]").alias("image_position_z"),
     )
 
 
@@ -127,8 +132,8 @@ def effective_frame_params(bronze: DataFrame) -> DataFrame:
         _frames(True).alias("frame_idx", "_item"),
     )
     item = F.col("_item")
-    frame_thk = P.to_double(P.variant_text(item, "$['00289110'].Value[0]['00180050'].Value[0]"))
-    frame_ctdi = P.to_double(P.variant_text(item, "$['00189321'].Value[0]['00189345'].Value[0]"))
+    frame_thk = P.double_at(item, "$['00289110'].Value[0]['00180050'].Value[0]")
+    frame_ctdi = P.double_at(item, "$['00189321'].Value[0]['00189345'].Value[0]")
     return p.select(
         "sop_instance_uid", F.col("frame_idx").cast("int"),
         F.coalesce(frame_thk, "_shared_thk", "_top_thk").alias("slice_thickness"),
@@ -136,6 +141,52 @@ def effective_frame_params(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Parameters that enhanced objects keep in functional groups: group and tag.
+GROUP_PARAMETERS = {"slice_thickness": ("00289110", "00180050"), "ctdi_vol": ("00189321", "00189345")}
+
+
+def fill_enhanced_parameters(series: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The series table's thickness and CTDIvol, completed from functional groups.
+
+    A missing value becomes the first one that a frame of the series has, in
+    order of instance UID and frame; a frame without a value of its own has the
+    shared group's, then the top-level tag's.  Of each instance only the latest
+    loaded version counts (ties: greatest payload).  Adds ``frames`` over these
+    instances and ``filled``; the table's own values never change.
+    """
+    keys = ["study_instance_uid", "series_instance_uid"]
+    parsed = with_parsed_payload(bronze, (*keys, "sop_instance_uid", "_ingestion_timestamp", "dicom_payload"))
+    grouped = P.has_key(_v(), "52009229") | P.has_key(_v(), "52009230")
+
+    def first_value(group: str, tag: str) -> Column:
+        whole = F.coalesce(_number(_v(), "52009229", 0, group, 0, tag), _number(_v(), tag))
+        each = F.transform(_frame_items(), lambda item: F.coalesce(P.double_at(item, f"$['{group}'].Value[0]['{tag}'].Value[0]"), whole))
+        return F.when(F.size(_frame_items()) > 0, F.get(F.filter(each, lambda x: x.isNotNull()), 0)).otherwise(whole)
+
+    # Only versions of instances that ever had groups are compared, so few payloads are shuffled.
+    multi_frame = parsed.filter(grouped).select(*keys, "sop_instance_uid").distinct()
+    versions = bronze.join(multi_frame, [*keys, "sop_instance_uid"], "left_semi")
+    rows = with_parsed_payload(versions, (*keys, "sop_instance_uid", "_ingestion_timestamp", "dicom_payload")).select(
+        *keys, "sop_instance_uid", F.struct(
+            F.col("_ingestion_timestamp").alias("t"), F.col("dicom_payload").cast("string").alias("p"),
+            F.coalesce(F.size(_frame_items()), F.lit(0)).alias("frames"),
+            *[first_value(*where).alias(name) for name, where in GROUP_PARAMETERS.items()]).alias("version"))
+    latest = rows.groupBy(*keys, "sop_instance_uid").agg(F.max("version").alias("l"))
+
+    def first(name: str) -> Column:
+        value = F.col(f"l.{name}")
+        return F.min(F.when(value.isNotNull(), F.struct("sop_instance_uid", value.alias("x"))))["x"]
+
+    found = latest.groupBy(*keys).agg(
+        F.sum(F.greatest("l.frames", F.lit(0))).alias("_frames"), *[first(n).alias(f"_{n}") for n in GROUP_PARAMETERS])
+    filled = F.lit(False)
+    for name in GROUP_PARAMETERS:
+        filled = filled | (F.col(name).isNull() & F.col(f"_{name}").isNotNull())
+    return series.select(*keys, *GROUP_PARAMETERS).join(found, keys, "left").select(
+        *keys, *[F.coalesce(n, f"_{n}").alias(n) for n in GROUP_PARAMETERS],
+        F.coalesce("_frames", F.lit(0)).cast("long").alias("frames"), filled.alias("filled"))
+
+
 # ---------------------------------------------------------------- dose reports
 
 def find_dose_reports(bronze: DataFrame, sop_classes: Sequence[str] = (XRAY_DOSE_SR,), keep_payload: bool = False) -> DataFrame:
@@ -187,25 +238,53 @@ def content_nodes(reports: DataFrame, max_depth: int = 8, event_code: str = EVEN
 
 
 def dose_events(reports: DataFrame, max_depth: int = 8, event_code: str = EVENT_CODE,
-                measure_codes: dict | None = None, phantom_code: str = PHANTOM_CODE) -> DataFrame:
+                measure_codes: dict | None = None, phantom_code: str = PHANTOM_CODE, with_uid: bool = False) -> DataFrame:
     """One row per irradiation event of each report, in document order, with
     the first CTDIvol, DLP, kVp and phantom type inside the event's own
-    subtree (items of nested events excluded)."""
+    subtree (items of nested events excluded), and its ``event_uid`` on request."""
     measure_codes = dict(MEASURE_CODES if measure_codes is None else measure_codes)
     nodes = content_nodes(reports, max_depth, event_code).filter(F.col("owner").isNotNull())
     item = F.col("_item")
-    number = P.to_double(P.variant_text(item, "$['0040A300'].Value[0]['0040A30A'].Value[0]"))
+    number = P.double_at(item, "$['0040A300'].Value[0]['0040A30A'].Value[0]")
     phantom = P.variant_text(item, "$['0040A168'].Value[0]['00080100'].Value[0]")
     path = F.col("path")
     aggs = [F.max(F.col("code") == event_code).alias("_is_event")]
     for name, code in measure_codes.items():
         aggs.append(F.min(F.when(F.col("code") == code, F.struct(path.alias("p"), number.alias("x")))).getField("x").alias(name))
     aggs.append(F.min(F.when(F.col("code") == phantom_code, F.struct(path.alias("p"), phantom.alias("x")))).getField("x").alias("phantom_type"))
+    if with_uid:
+        uid = P.variant_text(item, "$['0040A124'].Value[0]")
+        aggs.append(F.min(F.when(F.col("code") == EVENT_UID_CODE, F.struct(path.alias("p"), uid.alias("x")))).getField("x").alias("event_uid"))
     per_event = nodes.groupBy("study_instance_uid", "sop_instance_uid", "owner").agg(*aggs).filter("_is_event")
     w = Window.partitionBy("sop_instance_uid").orderBy("owner")
     return per_event.select(
         "study_instance_uid", "sop_instance_uid", (F.row_number().over(w) - 1).cast("int").alias("event_idx"),
-        *measure_codes.keys(), "phantom_type")
+        *measure_codes.keys(), "phantom_type", *["event_uid"] * with_uid)
+
+
+def latest_versions(bronze: DataFrame) -> DataFrame:
+    """Each instance's latest loaded row that parses (ties: greatest payload)."""
+    rest = [c for c in BRONZE_COLUMNS if c not in ("sop_instance_uid", "_ingestion_timestamp", "dicom_payload")]
+    parsed = with_parsed_payload(bronze, BRONZE_COLUMNS)
+    newest = F.max(F.struct("_ingestion_timestamp", F.col("dicom_payload").cast("string").alias("dicom_payload"), *rest))
+    return parsed.groupBy("sop_instance_uid").agg(newest.alias("l")).select("l.study_instance_uid", "l.series_instance_uid", "sop_instance_uid", "l.dicom_payload", "l._ingestion_timestamp")
+
+
+def events_with_protocol(events: DataFrame, images: DataFrame, modality: str = "CT") -> DataFrame:
+    """Dose events (with ``event_uid``) and the ``protocol_name`` of the images made by them.
+
+    An image of the same study belongs to an event that it names, one of
+    several perhaps; of an event's images the one with the smallest UID that has
+    a protocol decides.  Every event stays one row, without images too.
+    """
+    parsed = with_parsed_payload(images, ("study_instance_uid", "sop_instance_uid"))
+    named = parsed.filter(P.read_text(_v(), MODALITY_TAG) == modality).select(
+        F.col("study_instance_uid").alias("_study"), "sop_instance_uid", P.read_text(_v(), "00181030").alias("_protocol"),
+        F.explode(F.array_distinct(P.read_array(_v(), "00083010"))).alias("_event"))
+    made = named.filter(F.col("_protocol").isNotNull()).groupBy("_study", "_event").agg(
+        F.min(F.struct("sop_instance_uid", "_protocol"))["_protocol"].alias("protocol_name"))
+    same = (events["study_instance_uid"] == made["_study"]) & (events["event_uid"] == made["_event"])
+    return events.join(made, same, "left").drop("_study", "_event")
 
 
 # ---------------------------------------------------------------- private tags

@@ -11,14 +11,32 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.functions.normalize import acquisition_ts
+from scanlake.functions.normalize import acquisition_ts, date_time
+from scanlake.functions.tags import INSTANCE_TAGS, TagSpec
 
 
-def with_acquisition_ts(series: DataFrame, name: str = "acquisition_ts") -> DataFrame:
+def with_acquisition_ts(series: DataFrame, name: str = "acquisition_ts", fractional: bool = False) -> DataFrame:
     """Adds the acquisition timestamp: acquisition date (else study date) plus
-    the acquisition time of day."""
+    the acquisition time of day, whole seconds unless ``fractional``."""
     date = F.coalesce(F.col("acquisition_date"), F.col("study_date"))
-    return series.withColumn(name, acquisition_ts(date, F.col("acquisition_time")))
+    return series.withColumn(name, acquisition_ts(date, F.col("acquisition_time"), fractional))
+
+
+# What series_scan_time reads of an instance.
+SCAN_TIME_TAGS = (TagSpec("acquisition_date_time", "0008002A"), *(t for t in INSTANCE_TAGS if t.name in ("acquisition_date", "study_date", "acquisition_time")))
+
+
+def series_scan_time(inst: DataFrame) -> DataFrame:
+    """Per series, first and last acquisition and the seconds between them, fraction included.
+
+    An instance's time is its acquisition date-time, or without a valid one its
+    separate date and time.  Series without any time are left out; instances
+    sent again count once.
+    """
+    timed = with_acquisition_ts(inst, "_parts", fractional=True).withColumn("at", F.coalesce(date_time(F.col("acquisition_date_time")), "_parts"))
+    spans = timed.filter(F.col("at").isNotNull()).groupBy("study_instance_uid", "series_instance_uid").agg(
+        F.count_distinct("sop_instance_uid").alias("instances"), F.min("at").alias("first_acquired"), F.max("at").alias("last_acquired"))
+    return spans.withColumn("scan_seconds", F.timestamp_diff("MICROSECOND", "first_acquired", "last_acquired") / F.lit(1e6))
 
 
 def study_spans(series: DataFrame, modality: str = "CT") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.normalize import body_region
 from scanlake.functions.tags import TagSpec
 from scanlake.operators import curate
+from scanlake.operators.nested import fill_enhanced_parameters as _fill_enhanced
 from scanlake.operators.privacy import with_ages as _with_ages
 from scanlake.operators.profile import value_profile
 from scanlake.operators.scope import (
@@ -102,3 +103,7 @@ def rule_effect(spark: SparkSession, base: str) -> DataFrame:
 
 def series_value_profile(spark: SparkSession, base: str) -> DataFrame:
     return value_profile(series(spark, base))
+
+
+def fill_enhanced_parameters(spark: SparkSession, base: str) -> DataFrame:
+    return _fill_enhanced(series(spark, base), bronze(spark, base))

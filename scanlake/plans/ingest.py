@@ -7,9 +7,12 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scanlake.functions.payload import parse_value
+from scanlake.operators import versions
 from scanlake.session import run_folder
 from scanlake.sources import landing
 from scanlake.sources.archives import with_identifiers
+from scanlake.sources.dictionary import build_tag_dictionary
 from scanlake.sources.tables import read_bronze, read_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +47,7 @@ def migrate_payload_to_variant(spark: SparkSession, base: str) -> DataFrame:
     is not valid JSON or repeats a key), keeping every row."""
     out = run_folder(spark, "bronze_variant")
     b = read_bronze(spark, base)
-    migrated = b.withColumn("dicom_payload", F.try_parse_json(F.col("dicom_payload").cast("string")))
+    migrated = b.withColumn("dicom_payload", parse_value(F.col("dicom_payload").cast("string")))
     obs = Observation("migrate")
     migrated.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("dicom_payload").isNull()).alias("unparsed")) \
         .write.mode("overwrite").parquet(out)
@@ -61,3 +64,9 @@ def onboard_archive(spark: SparkSession, base: str, table: str = "dicom_dose_fee
     checked.filter("accepted").drop("accepted").write.parquet(out)
     log.info("archive %s: accepted %d, rejected %d rows", table, obs.get["accepted"], obs.get["rejected"])
     return spark.read.parquet(out)
+
+
+def resend_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What re-sent instances changed per tag, those waiting in landing included."""
+    dictionary = build_tag_dictionary(read_table(spark, base, "tag_dictionary"))
+    return versions.resend_changes(read_bronze(spark, base), landing.validate_lines(read_table(spark, base, "dicom_landing")), dictionary)
