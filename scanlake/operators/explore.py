@@ -21,6 +21,28 @@ from scanlake.functions.tags import DIRECT_IDENTIFIER_KEYWORDS
 
 ENTRY_SCHEMA = "map<string, struct<vr: string, Value: array<string>>>"
 
+# Private-use characters that stand around a number while a payload is read.
+BEFORE_NUMBER, AFTER_NUMBER = "\ue000", "\ue001"
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+FRACTION_OR_EXPONENT = r"(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+
+
+def with_marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers with a fraction or an exponent have become marked strings.
+
+    The JSON reader would spell them anew ('2.50' as '2.5').  The expression
+    steps over strings as wholes, so numbers inside them stay as they are.
+    """
+    marked = F.regexp_replace(text, f"({JSON_STRING})|(-?\\d++{FRACTION_OR_EXPONENT})", f"$1{BEFORE_NUMBER}$2{AFTER_NUMBER}")
+    for old, new in ((BEFORE_NUMBER + AFTER_NUMBER, ""), (BEFORE_NUMBER, f'"{BEFORE_NUMBER}'), (AFTER_NUMBER, '"')):
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    return F.when(text.rlike(rf"[\[,:]\s*-?\d++{FRACTION_OR_EXPONENT}"), marked).otherwise(text)
+
+
+def without_marks(value: Column) -> Column:
+    """Marked numbers as they were written, also inside objects."""
+    return F.when(value.contains(BEFORE_NUMBER), F.regexp_replace(value, f'"?{BEFORE_NUMBER}([^"]*)"?', "$1")).otherwise(value)
+
 
 def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> DataFrame:
     """One row per (instance row, tag) whose Value has a non-NULL first element.
@@ -33,7 +55,7 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
     count.
     """
     text = F.col("dicom_payload").cast("string")
-    entries = F.when(parse_payload(text).isNotNull(), F.from_json(text, ENTRY_SCHEMA))
+    entries = F.when(parse_payload(text).isNotNull(), F.from_json(with_marked_numbers(text), ENTRY_SCHEMA))
     rows = bronze.select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
         F.explode(F.array(entries)).alias("_m"),
@@ -56,7 +78,7 @@ def instance_tags(bronze: DataFrame, tag_ids: Sequence[str] | None = None) -> Da
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", "_ingestion_timestamp",
         F.upper(key).alias("tag_id"),
         F.col("_entry.vr").alias("vr"),
-        F.get(F.col("_entry.Value"), 0).alias("value"),
+        without_marks(F.get(F.col("_entry.Value"), 0)).alias("value"),
     )
 
 

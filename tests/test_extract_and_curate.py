@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from scanlake.operators.curate import classify_series, rollup_series
+from scanlake.operators.explore import instance_tags
 from scanlake.operators.extract import extract_instances
 from tests.helpers import bronze, header, rules, tag
 
@@ -102,3 +103,11 @@ def test_rule_engine(spark):
     got = {r["series_instance_uid"]: r["series_type"] for r in classify_series(series, rs).collect()}
     assert got == {"a": "scout", "b": "reformat", "c": "scout", "d": "volumetric", "e": "volumetric",
                    "f": "other", "g": "non_volumetric", "h": "scout"}
+
+
+def test_long_view_keeps_numbers_as_written(spark):
+    values = {"00180050": "2.50", "00189345": "1e2", "00180060": "-0.10E-3", "00280010": "512", "00081030": '"TR: 2.50, TE \\"1.0\\" [3.0]"', "00180081": '" 4.50 "',
+              "0040A730": '{"b": [1.50, "x: 1.0,"], "a": 2.0}', "00180088": "0.12345678901234567890"}
+    text = "{" + ", ".join(f'"{t}": {{"vr": "DS", "Value": [{v}, 7.0]}}' for t, v in values.items()) + "}"
+    got = {r.tag_id: r.value for r in instance_tags(bronze(spark, [("s", "r", "i", text, 0)])).collect()}
+    assert got == {**values, "00081030": 'TR: 2.50, TE "1.0" [3.0]', "00180081": " 4.50 ", "0040A730": '{"b":[1.50,"x: 1.0,"],"a":2.0}'}
