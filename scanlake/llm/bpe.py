@@ -15,14 +15,13 @@ import json
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from scanlake.llm.text import map_batches
+from scanlake.llm.text import map_batches, worker_cache
 
 # Split pattern of the byte-level format when the file names no pattern itself.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -203,7 +202,7 @@ class Utf8State:
         return text
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def load_codec(path: str) -> Codec:
     """One codec per Python worker, so its cache of frequent words serves many tasks."""
     return Codec(path)
@@ -235,4 +234,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
             yield out
 
     schema = f"`{id_col}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
-    return map_batches(docs.select(id_col, text_col), run, schema, rows=500)
+    return map_batches(docs.select(id_col, text_col), run, schema, rows=500, needed=load_codec)

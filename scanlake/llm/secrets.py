@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
 from re import _constants as sre
 from re import _parser
 
@@ -22,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.text import slices, text_udf
+from scanlake.llm.text import slices, text_udf, worker_cache
 
 MAX_EXACT = 64  # alternatives that are followed as exact strings; beyond that a query only gets weaker
 
@@ -133,7 +132,7 @@ def mandatory(query: object) -> set[str]:
     return {query} if isinstance(query, str) else set()
 
 
-@lru_cache(maxsize=4)
+@worker_cache
 def numbering(rules: tuple[Rule, ...]) -> tuple[dict[str, int], np.ndarray]:
     """Numbers from 1 for the trigrams of all rules, and a table from three packed bytes to them."""
     numbers = {t: i for i, t in enumerate(sorted(set().union(*(mandatory(r.query) for r in rules))), 1)}
@@ -209,7 +208,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     of ``docs`` stays, repeated rows included.
     """
     counts = "".join(f"n_{r.kind} long, " for r in rules[:n_base])
-    scan = text_udf(lambda texts: scan_texts(texts, rules, n_base), f"{counts}base_sha256 string, spans string, redacted string")
+    scan = text_udf(lambda texts: scan_texts(texts, rules, n_base), f"{counts}base_sha256 string, spans string, redacted string", needed=numbering)
     return docs.withColumn(name, scan(F.col(text_col)))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,18 +54,53 @@ def slices(texts: list[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]
         yield start, len(texts)
 
 
-def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str, rows: int | None = None) -> DataFrame:
+_worker_caches: list = []
+
+
+def worker_cache(load: Callable) -> Callable:
+    """Keep what ``load`` returns in the Python worker, for later tasks that declare to need it.
+
+    A worker outlives its tasks.  The first task of another operator frees what
+    it does not need, so a pipeline's stages do not add up in memory.
+    """
+    cached = lru_cache(maxsize=2)(load)
+    _worker_caches.append(cached)
+    return cached
+
+
+def free_caches(needed: Callable | None = None) -> None:
+    unused = [c for c in _worker_caches if c is not needed and c.cache_info().currsize]
+    for cached in unused:
+        cached.cache_clear()
+    if unused:
+        gc.collect()
+        return_memory()
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system, where Arrow or the C library would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str, rows: int | None = None,
+                needed: Callable | None = None) -> DataFrame:
     """``mapInArrow`` over column dictionaries: ``fn`` gets and yields {column: values}.
 
     ``rows`` limits how many rows a dictionary holds, where results are large.
+    ``needed`` is the ``worker_cache`` that ``fn`` uses.
     """
     spark_schema: StructType = _parse_datatype_string(schema)
     arrow = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches(needed)
+        return_memory()
         for out in fn(b.slice(i, rows).to_pydict() for b in batches for i in range(0, b.num_rows, rows or b.num_rows)):
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
             pa.default_memory_pool().release_unused()
+        return_memory()
 
     return df.mapInArrow(run, spark_schema)
 
@@ -152,20 +190,23 @@ def covered(hits: np.ndarray, n: int, size: int) -> np.ndarray:
     return np.cumsum(delta[:-1]) > 0
 
 
-def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str, rows: int = 1_000):
+def text_udf(fn: Callable[[list[str | None]], dict[str, list]], schema: str, rows: int = 1_000, needed: Callable | None = None):
     """A column function from texts to a struct, computed for whole Arrow batches.
 
-    Used where every other column of a table must stay as it is.
+    Used where every other column of a table must stay as it is.  ``needed`` is
+    the ``worker_cache`` that ``fn`` uses.
     """
     spark_schema: StructType = _parse_datatype_string(schema)
     arrow = to_arrow_schema(spark_schema)
 
     @F.arrow_udf(spark_schema)
     def run(texts: pa.Array) -> pa.Array:
+        free_caches(needed)
         parts = []
         for i in range(0, max(len(texts), 1), rows):
             out = fn(texts.slice(i, rows).to_pylist())
             parts.append(pa.StructArray.from_arrays([pa.array(out[f.name], f.type) for f in arrow], fields=list(arrow)))
+        return_memory()
         return pa.concat_arrays(parts)
 
     return run

@@ -10,13 +10,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.llm.text import worker_cache
+
 BATCH_BYTES = 1_000_000
 SECTION_CHARS = BATCH_BYTES // 4  # never more bytes than a batch
 KEPT_PIECES = 200_000  # remembered per Python worker
@@ -90,7 +91,7 @@ class TokenCounter:
             self.known = dict(islice(self.known.items(), KEPT_PIECES // 2))
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def load_counter(path: str) -> TokenCounter:
     """One counter per Python worker, so what it remembers serves many tasks."""
     return TokenCounter(path)
