@@ -35,8 +35,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     no_id = F.col("doc_id").isNull()
     key = F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64(*docs.columns).alias("content"))
     keyed = docs.withColumn("_row", key)
+    # The type as a table read back has it, so that the join below needs no cast and no other dealing of the rows.
+    keyed = keyed.withColumn("_row", F.col("_row").cast(keyed.schema["_row"].dataType.simpleString()))
     groups = similar_classes(keyed, shingle=5, percent=80, id_col="_row")
-    return keyed.join(groups.where("_row <> component_id").select("_row"), "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    others = groups.where("_row <> component_id").select("_row")
+    # A merge join leaves the rows dealt and sorted by key, so the texts are shuffled once for both steps.
+    return keyed.join(others.hint("merge"), "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with digests that prove the round trip."""
+    """Token ids of every document, with digests of the ids and of the text decoded from them."""
     return encode_and_decode(docs, jobs.tokenizer_path(jobs.WORD_TOKENIZER), with_ids=True)
 
 
