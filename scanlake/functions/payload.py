@@ -134,8 +134,8 @@ def read_date(v: Column, tag: str, index: int = 0) -> Column:
 
 
 def read_array(v: Column, tag: str) -> Column:
-    """The whole ``Value`` array as ``array<string>``."""
-    return F.try_variant_get(v, tag_path(tag) + ".Value", "array<string>")
+    """The whole ``Value`` array as text, each element trimmed; empty ones are NULL and keep their place."""
+    return F.transform(F.try_variant_get(v, tag_path(tag) + ".Value", "array<string>"), clean_text)
 
 
 def has_key(v: Column, tag: str) -> Column:

@@ -101,10 +101,3 @@ DIRECT_IDENTIFIER_TAGS = ("00100010", "00080090", "00081070", "00080050", "00100
 DIRECT_IDENTIFIER_KEYWORDS = ("PatientName", "ReferringPhysicianName", "OperatorsName", "AccessionNumber", "PatientID")
 # Free-text value representations.
 FREE_TEXT_VRS = ("LT", "ST", "UT")
-
-
-def spec_by_name(name: str, specs=INSTANCE_TAGS) -> TagSpec:
-    for s in specs:
-        if s.name == name:
-            return s
-    raise KeyError(name)

@@ -25,7 +25,6 @@ from scanlake.operators.extract import extract_instances
 log = logging.getLogger(__name__)
 
 SERIES_KEYS = ("study_instance_uid", "series_instance_uid")
-SERIES_TYPES = ("volumetric", "scout", "reformat", "derived", "non_volumetric", "other")
 
 
 def attribute_columns(inst: DataFrame) -> list[str]:
@@ -116,7 +115,7 @@ def write_series(series: DataFrame, path: str, partitions: int | None = None) ->
     (modality, study UID) so scans filtering on modality skip files."""
     out = series.repartitionByRange(partitions, "modality", "study_instance_uid") if partitions else \
         series.repartitionByRange("modality", "study_instance_uid")
-    out.sortWithinPartitions("modality", "study_instance_uid").write.mode("overwrite").parquet(path)
+    out.sortWithinPartitions("modality", "study_instance_uid").write.parquet(path)
 
 
 # ---------------------------------------------------------------- quality

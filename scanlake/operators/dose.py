@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.numbers import pct
+from scanlake.operators.ranks import exact_percentiles
 from scanlake.operators.scope import volumetric_scope, with_body_region
 
 
@@ -31,9 +32,7 @@ def dose_distribution(series: DataFrame, metric: str = "ctdi_vol", levels=(0.5,
     highest median first."""
     s = with_body_region(volumetric_ct(series)).filter(F.col(metric).isNotNull())
     names = [f"p{round(p * 100):d}" for p in levels]
-    agg = s.groupBy("body_part_normalized").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(F.col(metric), [float(p) for p in levels]).alias("_p"))
-    return agg.select("body_part_normalized", "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]).orderBy(
+    return exact_percentiles(s, metric, ["body_part_normalized"], dict(zip(names, levels))).orderBy(
         F.col(names[0]).desc(), F.col("body_part_normalized").asc_nulls_first())
 
 
@@ -69,7 +68,12 @@ def dose_by_protocol(events: DataFrame, metrics: dict[str, str] | None = None, l
     ``metrics`` maps column names to the prefixes of their percentiles.
     """
     metrics = metrics or {"ctdi_vol": "ctdi", "dlp": "dlp"}
-    agg = events.groupBy("protocol_name").agg(
-        F.count("*").alias("events"), *[F.percentile(c, [float(p) for p in levels]).alias(f"_{c}") for c in metrics])
-    return agg.select("protocol_name", "events", *[
-        F.col(f"_{c}")[i].alias(f"{prefix}_p{round(p * 100):d}") for c, prefix in metrics.items() for i, p in enumerate(levels)])
+    names = {f"p{round(p * 100):d}": float(p) for p in levels}
+    values = events.select("protocol_name", F.explode(F.array(*[
+        F.struct(F.lit(prefix).alias("metric"), F.col(c).cast("double").alias("value")) for c, prefix in metrics.items()])).alias("_m"))
+    ranked = exact_percentiles(values.select("protocol_name", "_m.*"), "value", ["protocol_name", "metric"], names)
+    # The events are counted apart from their values, so that a protocol without any dose keeps its row.
+    counted = events.groupBy("protocol_name").agg(F.count("*").alias("events"))
+    both = counted.unionByName(ranked, allowMissingColumns=True)
+    return both.groupBy("protocol_name").agg(F.max("events").alias("events"), *[
+        F.max(F.when(F.col("metric") == prefix, F.col(n))).alias(f"{prefix}_{n}") for prefix in metrics.values() for n in names])

@@ -61,14 +61,27 @@ def distribution(series: DataFrame, column: str = "slice_thickness", by: str = "
 def approx_distribution(series: DataFrame, column: str = "slice_thickness", by: str = "vendor",
                         levels: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000,
                         names: Sequence[str] | None = None) -> DataFrame:
-    """As :func:`distribution` with bounded-memory quantile sketches: each
-    percentile is a value whose rank is within ``n / accuracy`` of the exact one."""
+    """As :func:`distribution`, from one quantile sketch of bounded memory per group.
+
+    Each percentile is a value of the group.  Groups of under 400 values give
+    the one whose rank is nearest to the exact rank; in larger ones it is within
+    ``n / 800 + n / accuracy`` ranks of it.
+    """
     names = list(names) if names else [f"p{round(p * 100):d}" for p in levels]
     v = F.col(column).cast("double")
+    steps = 400
     agg = series.filter(v.isNotNull()).groupBy(by).agg(
-        F.percentile_approx(v, [float(p) for p in levels], accuracy).alias("_p"), F.count(v).alias("series_count"))
+        F.percentile_approx(v, [i / steps for i in range(steps + 1)], accuracy).alias("_p"), F.count(v).alias("series_count"))
+    n = F.col("series_count")
+
+    def value_at(level: float) -> Column:
+        # The sketch takes fixed shares only, but the share that belongs to a rank depends on n: ask for
+        # all steps and take the one nearest to the middle of the wanted value's share.
+        share = (F.round(F.lit(float(level)) * (n - 1)) + 0.5) / n
+        return F.col("_p")[F.round(share * steps).cast("int")]
+
     return agg.select(
-        by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)], "series_count"
+        by, *[value_at(p).alias(name) for name, p in zip(names, levels)], "series_count"
     ).orderBy(F.col("series_count").desc(), F.col(by).asc_nulls_first())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.normalize import acquisition_ts, date_time
 from scanlake.functions.tags import INSTANCE_TAGS, TagSpec
+from scanlake.operators.ranks import exact_percentiles
 
 
 def with_acquisition_ts(series: DataFrame, name: str = "acquisition_ts", fractional: bool = False) -> DataFrame:
@@ -56,33 +57,29 @@ def study_duration(series: DataFrame, modality: str = "CT", as_of: str | dt.date
     end = F.lit(str(as_of)).cast("date")
     s = series.filter(F.col("study_date").between(F.date_sub(end, window_days), end))
     spans = study_spans(s, modality).withColumn("minutes", _minutes(F.col("start"), F.col("end")))
-    return spans.groupBy("station_name").agg(
-        F.count(F.lit(1)).alias("studies"),
-        F.percentile("minutes", [0.5, 0.9]).alias("_p"),
-    ).select("station_name", "studies", F.col("_p")[0].alias("median_minutes"), F.col("_p")[1].alias("p90_minutes"))
+    return exact_percentiles(spans, "minutes", ["station_name"], {"median_minutes": 0.5, "p90_minutes": 0.9}, "studies")
 
 
 def interpatient_gaps(series: DataFrame, modality: str = "CT", same_day: bool = True) -> DataFrame:
     """Per station: consecutive study pairs and the median minutes from one
     study's end to the next one's start (overlaps negative).
 
-    With ``same_day`` the window is partitioned by (station, start date): a
-    study's predecessor on the same day is the same in that partition as in
-    the station's whole sequence, and no station's history has to sit in one
-    task.  Without it the station's whole sequence is the window.
+    Studies are put in order within each (station, start date), so no
+    station's history has to sit in one task.  With ``same_day`` those are all
+    the pairs.  Without it, each day's first study also follows the last one of
+    the station's previous day with studies.
     """
-    spans = study_spans(series, modality)
-    keys = ["station_name", F.to_date("start")] if same_day else ["station_name"]
-    w = Window.partitionBy(*keys).orderBy("start", "study_instance_uid")
-    pairs = spans.select(
-        "station_name", "start",
-        F.lag("end").over(w).alias("prev_end"), F.lag("start").over(w).alias("prev_start"),
-    ).filter(F.col("prev_end").isNotNull())
-    if same_day:
-        pairs = pairs.filter(F.to_date("start") == F.to_date("prev_start"))
-    gaps = pairs.withColumn("gap", _minutes(F.col("prev_end"), F.col("start")))
-    return gaps.groupBy("station_name").agg(
-        F.count(F.lit(1)).alias("pairs"), F.percentile("gap", 0.5).alias("median_gap_minutes"))
+    spans = study_spans(series, modality).withColumn("day", F.to_date("start"))
+    in_day = Window.partitionBy("station_name", "day").orderBy("start", "study_instance_uid")
+    pairs = spans.select("station_name", F.lag("end").over(in_day).alias("prev_end"), "start")
+    if not same_day:
+        place = F.struct("start", "study_instance_uid", "end")
+        days = spans.groupBy("station_name", "day").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        by_day = Window.partitionBy("station_name").orderBy("day")
+        pairs = pairs.unionByName(days.select(
+            "station_name", F.lag("last.end").over(by_day).alias("prev_end"), F.col("first.start").alias("start")))
+    gaps = pairs.where("prev_end IS NOT NULL").withColumn("gap", _minutes(F.col("prev_end"), F.col("start")))
+    return exact_percentiles(gaps, "gap", ["station_name"], {"median_gap_minutes": 0.5}, "pairs")
 
 
 def hourly_load(inst: DataFrame, modality: str = "CT") -> DataFrame:

@@ -41,7 +41,7 @@ def long_view(spark: SparkSession, base: str, keywords: Sequence[str] | None = N
 def build_tags_long(spark: SparkSession, base: str) -> DataFrame:
     """Builds the long view and stores it in the shared folder for reuse."""
     path = run_folder(spark, "tags_long")
-    long_view(spark, base).write.mode("overwrite").parquet(path)
+    long_view(spark, base).write.parquet(path)
     return spark.read.parquet(path)
 
 

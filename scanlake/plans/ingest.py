@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def ingest_landing_to_bronze(spark: SparkSession, base: str) -> DataFrame:
-    """Validates the landing lines, overwrites a bronze table in the shared
+    """Validates the landing lines, writes a bronze table in the shared
     folder, quarantines rejected lines and logs read/accepted/rejected counts."""
     out = run_folder(spark, "bronze_ingest")
     bronze, report = landing.ingest(spark, read_table(spark, base, "dicom_landing"), f"{out}/bronze", f"{out}/quarantine")
@@ -33,12 +33,12 @@ def bronze_merge_landing(spark: SparkSession, base: str) -> DataFrame:
     version wins) and writes the merged table and the quarantine."""
     out = run_folder(spark, "bronze_merge")
     checked = landing.validate_lines(read_table(spark, base, "dicom_landing"))
-    landing.quarantine(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
+    landing.quarantine(checked).write.parquet(f"{out}/quarantine")
     accepted = checked.filter("accepted").select(
         "study_instance_uid", "series_instance_uid", "sop_instance_uid", F.col("value").alias("dicom_payload"),
         F.current_timestamp().alias("_ingestion_timestamp"), "file_path", "line_no")
     merged = landing.merge_landing(read_bronze(spark, base), accepted)
-    merged.write.mode("overwrite").parquet(f"{out}/bronze")
+    merged.write.parquet(f"{out}/bronze")
     return spark.read.parquet(f"{out}/bronze")
 
 
@@ -50,7 +50,7 @@ def migrate_payload_to_variant(spark: SparkSession, base: str) -> DataFrame:
     migrated = b.withColumn("dicom_payload", parse_value(F.col("dicom_payload").cast("string")))
     obs = Observation("migrate")
     migrated.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("dicom_payload").isNull()).alias("unparsed")) \
-        .write.mode("overwrite").parquet(out)
+        .write.parquet(out)
     log.info("payload migration: %d rows, %d did not parse", obs.get["rows"], obs.get["unparsed"])
     return spark.read.parquet(out)
 

@@ -35,7 +35,7 @@ inst AS (
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00200032".Value[0]')), '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(trim(json_extract_string(p, '$."00200032".Value[0]')) AS DOUBLE) END AS image_position_x,
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00200032".Value[1]')), '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(trim(json_extract_string(p, '$."00200032".Value[1]')) AS DOUBLE) END AS image_position_y,
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00200032".Value[2]')), '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(trim(json_extract_string(p, '$."00200032".Value[2]')) AS DOUBLE) END AS image_position_z,
-        TRY_CAST(json_extract(p, '$."00080008".Value') AS VARCHAR[]) AS image_type,
+        list_transform(TRY_CAST(json_extract(p, '$."00080008".Value') AS VARCHAR[]), lambda x: nullif(trim(x), '')) AS image_type,
         NULLIF(trim(json_extract_string(p, '$."00280004".Value[0]')), '') AS photometric_interpretation,
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00280010".Value[0]')), '[+-]?\d+') THEN TRY_CAST(trim(json_extract_string(p, '$."00280010".Value[0]')) AS INTEGER) END AS rows_px,
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00280011".Value[0]')), '[+-]?\d+') THEN TRY_CAST(trim(json_extract_string(p, '$."00280011".Value[0]')) AS INTEGER) END AS columns_px,
@@ -46,7 +46,7 @@ inst AS (
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00189345".Value[0]')), '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(trim(json_extract_string(p, '$."00189345".Value[0]')) AS DOUBLE) END AS ctdi_vol,
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00181150".Value[0]')), '[+-]?\d+') THEN TRY_CAST(trim(json_extract_string(p, '$."00181150".Value[0]')) AS INTEGER) END AS exposure_time,
         CASE WHEN regexp_full_match(trim(json_extract_string(p, '$."00181151".Value[0]')), '[+-]?\d+') THEN TRY_CAST(trim(json_extract_string(p, '$."00181151".Value[0]')) AS INTEGER) END AS xray_tube_current,
-        TRY_CAST(json_extract(p, '$."00180022".Value') AS VARCHAR[]) AS scan_options,
+        list_transform(TRY_CAST(json_extract(p, '$."00180022".Value') AS VARCHAR[]), lambda x: nullif(trim(x), '')) AS scan_options,
         _ingestion_timestamp
     FROM raw
 ),

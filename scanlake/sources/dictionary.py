@@ -31,11 +31,6 @@ def build_tag_dictionary(entries: DataFrame) -> DataFrame:
         "tag_id", "b.tag_keyword", "b.tag_name", "b.vr", "b.vm", "b.is_retired")
 
 
-def load_dictionary_json(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a published dictionary JSON array (one object per entry)."""
-    return spark.read.option("multiLine", True).json(path)
-
-
 def lookup_keywords(dictionary: DataFrame, keywords) -> DataFrame:
     """Entries whose keyword equals one of ``keywords`` exactly, by tag ID."""
     return dictionary.filter(F.col("tag_keyword").isin(list(keywords))).select(
@@ -43,4 +38,4 @@ def lookup_keywords(dictionary: DataFrame, keywords) -> DataFrame:
 
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
-    dictionary.coalesce(1).write.mode("overwrite").parquet(path)
+    dictionary.coalesce(1).write.parquet(path)

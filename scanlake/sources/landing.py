@@ -10,31 +10,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions import payload as P
 from scanlake.functions.tags import SERIES_UID_TAG, SOP_UID_TAG, STUDY_UID_TAG
 from scanlake.sources.tables import BRONZE_COLUMNS
 
-LINE_COLUMNS = ("file_path", "line_no", "value")
 UID_TAGS = (("study_instance_uid", STUDY_UID_TAG), ("series_instance_uid", SERIES_UID_TAG), ("sop_instance_uid", SOP_UID_TAG))
 
 
-def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_path, line_no, value)`` for every line of the JSONL files under
-    ``path``.  Each file is read whole and split into numbered lines, so line
-    numbers are exact; landing files are per-feed batches of bounded size."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("file_path"), "value"))
+def number_lines(lines: DataFrame, keep: Column) -> DataFrame:
+    """The rows of ``lines`` that ``keep`` selects, with their 1-based ``line_no`` in the file.
 
-
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Splits ``(file_path, value)`` whole-file rows into numbered lines
-    (1-based); a trailing newline does not make an extra line."""
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("_i", "value")).select(
-        "file_path", (F.col("_i") + 1).cast("long").alias("line_no"), "value")
+    ``lines`` are text rows as Spark read them, with ``file_path`` and the
+    ``file_block_start`` of the part of the file that their task read.  Rows of
+    one part stand in file order, so counts per part are all that has to be
+    gathered: several tasks share a file and no line moves for its number.
+    ``lines`` must be one fixed set of partitions, as a micro-batch is.
+    """
+    part = ["file_path", "file_block_start"]
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    parts = placed.groupBy(*part).agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return placed.where(keep).join(parts, part).withColumn(
+        "line_no", F.col("_before") + F.col("_at") - F.col("_first") + 1).drop("file_block_start", "_at", "_first", "_lines", "_before")
 
 
 def _trimmed(value: Column) -> Column:
@@ -79,14 +80,14 @@ class IngestReport:
 
 
 def ingest(spark: SparkSession, lines: DataFrame, bronze_path: str, quarantine_path: str) -> tuple[DataFrame, IngestReport]:
-    """Validates lines, overwrites the bronze table, writes the quarantine and
+    """Validates lines, writes a new bronze table and the quarantine, and
     reads the bronze row count back.  Counts come from one observed pass."""
     checked = validate_lines(lines)
     obs = Observation("ingest")
     observed = checked.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if("accepted").alias("accepted"),
                                F.count_if(~F.col("accepted")).alias("rejected"))
-    to_bronze(observed).write.mode("overwrite").parquet(bronze_path)
-    quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
+    to_bronze(observed).write.parquet(bronze_path)
+    quarantine(checked).write.parquet(quarantine_path)
     bronze = spark.read.parquet(bronze_path)
     m = obs.get
     report = IngestReport(m["read"], m["accepted"], m["rejected"], bronze.count())
