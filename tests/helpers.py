@@ -33,3 +33,8 @@ def bronze(spark, rows):
 def rules(spark, rows):
     return spark.createDataFrame(rows, "rule_id int, signal_source string, match_operator string, match_value string, "
                                        "series_type string, priority int, description string")
+
+
+def prepared_plan(df):
+    """Spark's plan with its exchanges and sorts, as text: each step above the steps that feed it."""
+    return df._jdf.queryExecution().executedPlan().toString()

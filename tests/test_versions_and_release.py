@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bronze, header, tag
+from tests.helpers import bronze, header, prepared_plan, tag
 from scanlake.functions.payload import parse_value
 from scanlake.operators import dose, nested, privacy, utilisation, versions
 from scanlake.operators.curate import rollup_series
@@ -103,6 +103,34 @@ def test_dose_events_by_protocol(spark):
                    None: (2, 8.0, 8.5, pytest.approx(8.9), 80.0, 85.0, pytest.approx(89.0))}
 
 
+def test_dose_events_at_every_depth(spark):
+    def sr(*items):
+        return header(**{"00080060": tag("CS", "SR"), "00080016": tag("UI", nested.XRAY_DOSE_SR), "0040A730": {"vr": "SQ", "Value": list(items)}})
+
+    inner = item("113819", item("113838", number=4), item("x", item("113830", number=3)))
+    deep = item("113819", item("113838", number=8))
+    for _ in range(3):
+        deep = item("x", deep)
+    rows = [("s", "r", "r1", sr(item("x"), item("113819", inner, item("113830", number=1), item("113830", number=2)), deep), 0), ("s", "r", "r2", sr(), 0), ("s", "r", "r3", header(), 0)]
+    reports = bronze(spark, rows)
+    events = {d: [tuple(r) for r in nested.dose_events(reports, max_depth=d).select("sop_instance_uid", "event_idx", "ctdi_vol", "dlp").orderBy("event_idx").collect()]
+              for d in (1, 3, 8)}
+    assert events == {1: [("r1", 0, None, None)], 3: [("r1", 0, 1.0, None), ("r1", 1, None, 4.0)],
+                      8: [("r1", 0, 1.0, None), ("r1", 1, 3.0, 4.0), ("r1", 2, None, 8.0)]}
+
+
+def test_dose_events_parse_each_report_once_and_sort_no_items(spark):
+    reports = bronze(spark, [("s", "r", "r1", header(), 0)])
+    plan = prepared_plan(nested.dose_events(reports, with_uid=True))
+    assert plan.count("Scan") == 1 and "Union" not in plan
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and "_item" in line]
+
+
+def test_latest_versions_sort_payloads_after_dealing_them_out(spark):
+    plan = prepared_plan(nested.latest_versions(bronze(spark, [("s", "r", "i", header(), 0)])))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_series_scan_time(spark):
     def at(sop, minutes=0, **tags):
         return ("s", sop[0], sop, header(**{k[1:]: v for k, v in tags.items()}), minutes)
