@@ -101,19 +101,18 @@ def merge_landing(bronze: DataFrame, landing_bronze: DataFrame) -> DataFrame:
 
     ``landing_bronze`` carries ``file_path`` and ``line_no`` besides the bronze
     columns.  The result is deterministic, so re-running with the same lines
-    gives the same rows.
+    gives the same rows.  Rows are dealt out by UID before they are compared:
+    whole payloads are put in order once, in parts that Spark sizes, and never
+    in the tasks that read the files.
     """
     null_s, null_l, null_t = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("timestamp")
-    land = landing_bronze.select(
-        "sop_instance_uid",
-        F.struct(F.lit(1).alias("src"), F.col("file_path").alias("f"), F.col("line_no").cast("long").alias("n"),
-                 null_t.alias("t"), null_s.alias("p")).alias("_k"),
-        F.struct(*[F.col(c) for c in BRONZE_COLUMNS]).alias("_row"))
-    old = bronze.select(
-        "sop_instance_uid",
-        F.struct(F.lit(0).alias("src"), null_s.alias("f"), null_l.alias("n"),
-                 F.col("_ingestion_timestamp").alias("t"), F.col("dicom_payload").cast("string").alias("p")).alias("_k"),
-        F.struct(*[F.col(c).cast("string").alias(c) if c == "dicom_payload" else F.col(c) for c in BRONZE_COLUMNS]).alias("_row"))
-    both = land.unionByName(old)
-    best = both.groupBy("sop_instance_uid").agg(F.max(F.struct("_k", "_row")).alias("_b"))
-    return best.select(*[F.col("_b._row").getField(c).alias(c) for c in BRONZE_COLUMNS])
+
+    def version(src: int, file_path: Column, line_no: Column, loaded_at: Column) -> Column:
+        return F.struct(F.lit(src).alias("src"), file_path.alias("f"), line_no.alias("n"), loaded_at.alias("t"),
+                        F.col("dicom_payload").cast("string").alias("dicom_payload"),
+                        "study_instance_uid", "series_instance_uid", "_ingestion_timestamp").alias("_b")
+
+    land = landing_bronze.select("sop_instance_uid", version(1, F.col("file_path"), F.col("line_no").cast("long"), null_t))
+    old = bronze.select("sop_instance_uid", version(0, null_s, null_l, F.col("_ingestion_timestamp")))
+    best = land.unionByName(old).repartition("sop_instance_uid").groupBy("sop_instance_uid").agg(F.max("_b").alias("_b"))
+    return best.select(*[F.col(c) if c == "sop_instance_uid" else F.col("_b")[c].alias(c) for c in BRONZE_COLUMNS])

@@ -10,7 +10,7 @@ from scanlake.functions.normalize import acquisition_ts, age_days, age_unit, age
 from scanlake.functions.numbers import pct
 from scanlake.operators import explore, nested
 from scanlake.sources import landing
-from tests.helpers import bronze, header, tag
+from tests.helpers import bronze, header, prepared_plan, tag
 
 
 def _map(spark, fn, values, typ="string"):
@@ -130,6 +130,13 @@ def test_landing_validation_and_merge(spark):
     assert merged == {"s.1.1": "  " + good + " ", "s.1.2": '{"b":1}', "s.1.3": '{"y":1}'}
 
 
+def test_merge_sorts_payloads_after_dealing_them_out(spark):
+    old = bronze(spark, [("s", "s.1", "s.1.1", '{"old":1}', 0)])
+    land = old.withColumns({"file_path": F.lit("f"), "line_no": F.lit(1)})
+    plan = prepared_plan(landing.merge_landing(old, land))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_payload_is_one_whole_object(spark):
     """Deliberately broken payloads, made up for this test."""
     good, bad = ['{"a":1}', ' {"a":{"b":[1]}} \n'], ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}', '[{"a":1}]', '{"a":1,"a":2}', '{"a":', "null", "", None]
