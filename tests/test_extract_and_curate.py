@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from scanlake.functions.tags import INSTANCE_TAGS
 from scanlake.operators.curate import classify_series, rollup_series
 from scanlake.operators.explore import instance_tags
 from scanlake.operators.extract import extract_instances
-from tests.helpers import bronze, header, rules, tag
+from tests.helpers import bronze, header, prepared_plan, rules, tag
 
 
 def _one(spark, **tags):
@@ -53,6 +54,14 @@ def test_unparsable_payloads_are_left_out(spark):
     assert sorted(r["sop_instance_uid"] for r in df.collect()) == ["a.1.4", "a.1.5", "a.1.5"]
 
 
+def test_each_payload_is_parsed_once_and_each_value_read_once(spark):
+    specs = [s for s in INSTANCE_TAGS if s.name in ("modality", "slice_thickness", "rows_px", "study_date")]
+    plan = prepared_plan(extract_instances(bronze(spark, [("s", "s.1", "s.1.1", header(), 0)]), specs))
+    assert plan.count("parseJson(") == 1
+    for spec in specs:
+        assert plan.count(f"$['{spec.tag}'].Value[0], StringType") == 1, spec.name
+
+
 def test_lower_case_keys_are_not_read(spark):
     payload = '{"00080060":{"vr":"CS","Value":["CT"]},"00180050":{"vr":"DS","Value":["9"]},"0018005a":{"vr":"DS","Value":["1"]}}'
     row = extract_instances(bronze(spark, [("s", "s.1", "s.1.1", payload.replace("00180050", "0018005x"), 0)])).collect()[0]
